@@ -48,7 +48,14 @@ def has_date_form(text: Column | str) -> Column:
 
 
 def _part(text: Column, index: int) -> Column:
-    return F.try_element_at(F.split(text, "-"), F.lit(index)).try_cast("int")
+    """Year (1), month (2) or day (3) of text already known to have the exact form."""
+    if index == 1:
+        piece = F.substring(text, 1, 4)
+    elif index == 2:
+        piece = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
+    else:
+        piece = F.substring_index(text, "-", -1)
+    return piece.try_cast("int")
 
 
 def days_in_month(year: Column, month: Column) -> Column:

@@ -201,8 +201,17 @@ def people_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct passports with no salary and no trips facts, with their row counts."""
-    people = tables.people(spark, data_dir).where(F.col("passport").isNotNull())
+    """Distinct passports with no salary and no trips facts, with their row counts.
+
+    Facts are reduced to their distinct passport numbers before the anti
+    join, on the map side, so the fact tables are never shuffled whole.
+    """
+    counted = (
+        tables.people(spark, data_dir)
+        .where(F.col("passport").isNotNull())
+        .groupBy("passport")
+        .agg(F.count(F.lit(1)).alias("citizen_rows"))
+    )
     with_facts = (
         tables.facts(spark, data_dir, "salary")
         .select(F.col("passport_number").cast("long").alias("passport"))
@@ -211,12 +220,9 @@ def people_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.col("passport_number").cast("long").alias("passport")
             )
         )
+        .distinct()
     )
-    return (
-        people.join(with_facts, "passport", "left_anti")
-        .groupBy("passport")
-        .agg(F.count(F.lit(1)).alias("citizen_rows"))
-    )
+    return counted.join(with_facts, "passport", "left_anti")
 
 
 def people_json_read(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

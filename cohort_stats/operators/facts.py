@@ -91,12 +91,21 @@ def mean_of_person_means(tagged: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def facts_without_person(tagged: DataFrame, people: DataFrame) -> DataFrame:
-    """Facts whose passport number matches no non-null people passport."""
+    """Facts whose passport number matches no non-null people passport.
+
+    The fact table is never shuffled whole: its distinct passport numbers
+    (reduced on the map side, so a passport owning a third of the facts
+    costs one row per task) are matched against the people first, and the
+    facts are then semi-joined with the unmatched numbers, which adaptive
+    execution broadcasts when they turn out small.
+    """
+    fact_passports = tagged.select(F.col("passport_number").cast("long").alias("_key")).distinct()
     known = people.where(F.col("passport").isNotNull()).select(
-        F.col("passport").alias("_passport")
-    )
+        F.col("passport").alias("_key")
+    ).distinct()
+    orphans = fact_passports.join(known, "_key", "left_anti")
     return tagged.join(
-        known, tagged["passport_number"].cast("long") == known["_passport"], "left_anti"
+        orphans, tagged["passport_number"].cast("long") == orphans["_key"], "left_semi"
     )
 
 

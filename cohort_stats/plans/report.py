@@ -47,15 +47,19 @@ def person_band_flags(
     A passport whose rows reach two bands has both flags set; repeated rows
     within one band count once.
     """
-    age = age_in_years(birth_year("birth_date", policy), as_of_year)
-    flags = [b.contains(age).alias(_flag(b)) for b in bands]
-    any_band = F.greatest(*[F.col(_flag(b)) for b in bands]) if len(bands) > 1 else F.col(_flag(bands[0]))
+    years = people.where(F.col("passport").isNotNull()).select(
+        "passport", birth_year("birth_date", policy).alias("_birth_year")
+    )
+    # The birth year is parsed once per row; every band flag reuses it.
+    age = age_in_years(F.col("_birth_year"), as_of_year)
+    any_band = F.lit(False)
+    for b in bands:
+        any_band = any_band | F.col(_flag(b))
     return (
-        people.where(F.col("passport").isNotNull())
-        .select("passport", *flags)
-        .where(any_band)
+        years.select("passport", *[b.contains(age).alias(_flag(b)) for b in bands])
         .groupBy("passport")
         .agg(*[F.bool_or(_flag(b)).alias(_flag(b)) for b in bands])
+        .where(any_band)
     )
 
 
