@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohort_stats.jobs import tables
 from cohort_stats.operators import facts as ops
 from cohort_stats.operators import keyed
+from cohort_stats.session import fresh_path
 from cohort_stats.sources import generators
 
 # Inner join of people rows to salary facts on passport number.
@@ -115,10 +116,21 @@ def mean_of_person_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mean_of_person_means(ops.tag_metrics(facts), list(facts))
 
 
-def facts_without_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts of either collection whose passport number matches no person."""
+def facts_without_person(
+    spark: SparkSession, data_dir: str, work_path: str | None = None
+) -> DataFrame:
+    """Facts of either collection whose passport number matches no person.
+
+    The unmatched passport numbers are found from pre-aggregated sides and
+    written to the shared folder first. Read back, their files give Spark
+    an exact size, so the final semi join broadcasts them when they are
+    small and the fact tables are then filtered without any shuffle; when
+    they are not, the join falls back to a sort-merge join.
+    """
     tagged = ops.tag_metrics(tables.metric_facts(spark, data_dir))
-    return ops.facts_without_person(tagged, tables.people(spark, data_dir))
+    path = work_path or fresh_path(spark, "orphan-passports")
+    ops.orphan_passports(tagged, tables.people(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return ops.facts_of_passports(tagged, spark.read.parquet(path))
 
 
 def invalid_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:

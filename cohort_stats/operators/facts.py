@@ -90,25 +90,31 @@ def mean_of_person_means(tagged: DataFrame, metrics: list[str]) -> DataFrame:
     return stats.select(F.inline(rows))
 
 
-def facts_without_person(tagged: DataFrame, people: DataFrame) -> DataFrame:
-    """Facts whose passport number matches no non-null people passport.
+def orphan_passports(tagged: DataFrame, people: DataFrame) -> DataFrame:
+    """Distinct fact passport numbers (as BIGINT ``_key``) that match no person.
 
-    The fact table is never shuffled whole: its distinct passport numbers
-    (reduced on the map side, so a passport owning a third of the facts
-    costs one row per task) are matched against the people first, and the
-    facts are then semi-joined with the unmatched numbers, which adaptive
-    execution broadcasts when they turn out small.
+    Facts are reduced to their distinct passport numbers on the map side,
+    so a passport owning a third of the facts costs one row per task.
     """
     fact_passports = tagged.select(F.col("passport_number").cast("long").alias("_key")).distinct()
     known = people.where(F.col("passport").isNotNull()).select(
         F.col("passport").alias("_key")
     ).distinct()
-    orphans = fact_passports.join(known, "_key", "left_anti")
+    return fact_passports.join(known, "_key", "left_anti")
+
+
+def facts_of_passports(tagged: DataFrame, passports: DataFrame) -> DataFrame:
+    """Facts whose passport number is among ``passports`` (column ``_key``)."""
     return tagged.join(
-        orphans, tagged["passport_number"].cast("long") == orphans["_key"], "left_semi"
+        passports, tagged["passport_number"].cast("long") == passports["_key"], "left_semi"
     )
 
 
+def facts_without_person(tagged: DataFrame, people: DataFrame) -> DataFrame:
+    """Facts whose passport number matches no non-null people passport."""
+    return facts_of_passports(tagged, orphan_passports(tagged, people))
+
+
 def invalid_months(tagged: DataFrame) -> DataFrame:
     """Facts whose month lies outside 1 to 12."""
     return tagged.where((F.col("month") < 1) | (F.col("month") > 12))
