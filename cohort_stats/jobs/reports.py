@@ -8,16 +8,15 @@ caller acts on it, except where a job must write an output first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_stats.functions.bands import COMPAT, CONTIGUOUS, bands_from_table
 from cohort_stats.functions.dates import LENIENT, STRICT
 from cohort_stats.jobs import sql_parts, tables
 from cohort_stats.operators.changes import upsert
+from cohort_stats.operators.facts import tag_metrics
 from cohort_stats.operators.people import typed_people
 from cohort_stats.plans import report as plans
 from cohort_stats.plans.shapes import report_as_lines, report_as_map
-from cohort_stats.schemas import FACT_COLUMNS
 from cohort_stats.session import fresh_path, resolve_year
 from cohort_stats.sources import readers, writers
 
@@ -259,14 +258,11 @@ def age_band_report_after_changes(
     spark: SparkSession, data_dir: str, as_of_year: int | None = None
 ) -> DataFrame:
     """The report over the fact collections as they stand after the change log."""
-    base = tables.metric_facts(spark, data_dir)
-    tagged = base["salary"].select(F.lit("salary").alias("metric"), *FACT_COLUMNS).unionByName(
-        base["trips"].select(F.lit("trips").alias("metric"), *FACT_COLUMNS)
-    )
-    merged = upsert(tagged, tables.fact_changes(spark, data_dir))
-    facts = {m: merged.where(F.col("metric") == m).select(*FACT_COLUMNS) for m in METRICS}
+    merged = upsert(tag_metrics(tables.metric_facts(spark, data_dir)), tables.fact_changes(spark, data_dir))
     people = tables.people(spark, data_dir)
-    return plans.band_report(people, facts, resolve_year(as_of_year), COMPAT, LENIENT)
+    return plans.band_report_tagged(
+        people, merged, list(METRICS), resolve_year(as_of_year), COMPAT, LENIENT
+    )
 
 
 def age_band_report_yearly(

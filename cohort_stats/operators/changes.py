@@ -21,20 +21,18 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per key: the change with the highest ``seq``, and ``changes``.
 
     ``changes`` counts distinct ``seq`` values, so repeated deliveries count
-    once. ``max_by`` is combined on the map side, so a key changed very
-    often still ships one partial row per task.
+    once. Each field is taken with its own ``max_by`` over ``seq``: rows
+    sharing a key's highest ``seq`` are identical copies, so the fields
+    always come from one change, and primitive buffers keep the aggregation
+    hash-based with a map-side combine, so a key changed very often still
+    ships one partial row per task.
     """
     keys = list(keys)
     payload = [c for c in changes.columns if c not in keys and c != "seq"]
-    latest = F.max_by(F.struct(*payload), F.col("seq"))
-    return (
-        changes.groupBy(*keys)
-        .agg(
-            latest.alias("_latest"),
-            F.max("seq").alias("seq"),
-            F.count_distinct("seq").alias("changes"),
-        )
-        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload], "seq", "changes")
+    return changes.groupBy(*keys).agg(
+        *[F.max_by(c, "seq").alias(c) for c in payload],
+        F.max("seq").alias("seq"),
+        F.count_distinct("seq").alias("changes"),
     )
 
 

@@ -68,7 +68,7 @@ def band_memberships(
         .select("passport", F.explode(entries).alias("entry"))
         .where(F.col("entry").isNotNull())
         .select("passport", "entry.band_order", "entry.band")
-        .dropDuplicates(["passport", "band_order"])
+        .dropDuplicates()
     )
 
 

@@ -134,11 +134,26 @@ def band_report(
     non-null passports with any row whose age falls in the band; for each of
     them with facts in a metric, the mean of all those facts counts once.
     """
+    return band_report_tagged(people, tag_metrics(facts), list(facts), as_of_year, bands, policy)
+
+
+def band_report_tagged(
+    people: DataFrame,
+    tagged: DataFrame,
+    metrics: Sequence[str],
+    as_of_year: int,
+    bands: str | Sequence[AgeBand] = COMPAT,
+    policy: str = LENIENT,
+) -> DataFrame:
+    """:func:`band_report` over facts of several metrics in one frame.
+
+    ``tagged`` has a ``metric`` column naming each fact's collection; a
+    listed metric without facts reports 0.0 in every band.
+    """
     bands = resolve_bands(bands)
-    metrics = list(facts)
     flags = person_band_flags(people, bands, as_of_year, policy)
-    totals = person_fact_totals(tag_metrics(facts), metrics)
-    return report_from_totals(flags, totals, metrics, bands)
+    totals = person_fact_totals(tagged, list(metrics))
+    return report_from_totals(flags, totals, list(metrics), bands)
 
 
 def band_population(
