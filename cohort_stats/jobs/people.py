@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from cohort_stats.operators import people as ops
 from cohort_stats.session import fresh_path, resolve_year
 from cohort_stats.sources import readers, writers
 
+_log = logging.getLogger(__name__)
+
 _LENIENT = sql_parts.LENIENT_YEAR
 
 # Birth year of every people row; impossible days keep their year.
@@ -181,13 +185,26 @@ def conflicting_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.conflicting_birth_years(tables.people(spark, data_dir), LENIENT)
 
 
-def people_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_text_normalize(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """People text with passports read as numbers and a flag for unreadable ones.
 
-    The count of unreadable passports is a cheap aggregate over the result:
-    ``unreadable_passports(df)``.
+    The typed rows are written to ``<output>/people`` and the number of rows
+    whose passport cannot be read to ``<output>/unreadable`` (one row,
+    computed from the written table, so the people text is read once); the
+    count is also logged. Returns the written typed rows.
     """
-    return ops.people_from_text(tables.people_text(spark, data_dir))
+    out = output_path or fresh_path(spark, "people-normalized")
+    ops.people_from_text(tables.people_text(spark, data_dir)).write.mode("overwrite").parquet(
+        f"{out}/people"
+    )
+    typed = spark.read.parquet(f"{out}/people")
+    summary = unreadable_passports(typed)
+    summary.write.mode("overwrite").parquet(f"{out}/unreadable")
+    count = spark.read.parquet(f"{out}/unreadable").first()[0]
+    _log.info("people text: %d rows with a passport that cannot be read", count)
+    return typed
 
 
 def unreadable_passports(normalized: DataFrame) -> DataFrame:
