@@ -18,7 +18,15 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on local masters if missing."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
