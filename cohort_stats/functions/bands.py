@@ -30,14 +30,14 @@ class AgeBand:
         return cond
 
 
-# The bands as the original job coded them: ages 20 and 51 belong to no band.
+# The default bands: ages 20 and 51 belong to no band.
 COMPAT = (
     AgeBand(1, "under_twenty", None, 19),
     AgeBand(2, "twenty_2_fifty", 21, 50),
     AgeBand(3, "over_fifty", 52, None),
 )
 
-# The bands as its documentation describes them: under 20, 20 to 50, 51 and over.
+# Contiguous bands: under 20, 20 to 50, 51 and over.
 CONTIGUOUS = (
     AgeBand(1, "under_twenty", None, 19),
     AgeBand(2, "twenty_2_fifty", 20, 50),

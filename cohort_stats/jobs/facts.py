@@ -94,7 +94,7 @@ SELECT CAST(i AS VARCHAR) AS key, CAST(i AS BIGINT) AS id, CAST(100000 + i AS IN
 FROM range((SELECT least(count(*), 10000000) FROM salary)) AS t(i)
 """
 
-# Defaults of the keyed selections: the values the original store tests used.
+# Defaults of the keyed selections: a bound and a passport/month pair from the range records.
 DEFAULT_LO = 500
 DEFAULT_PASSPORT = 100050
 DEFAULT_MONTH = 5000

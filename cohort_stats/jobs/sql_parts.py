@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states what the jobs return.
+"""Building blocks of the SQL that states what each job returns.
 
 The SQL runs on a plain SQL engine (it is written for DuckDB) over the same
 tables registered as views under their names; tests compare each job with

@@ -13,7 +13,7 @@ from cohort_stats.plans.shapes import report_as_lines, report_as_map
 from cohort_stats.sources.generators import generate_facts
 from helpers import close
 
-# Birth years of the 36 people of the original end-to-end test, passports 1 to 36.
+# Birth years of 36 made-up people, passports 1 to 36.
 GOLDEN_YEARS = [
     1970, 1998, 1985, 1992, 1994, 1951, 1996, 1954, 1996, 1985, 1961, 1971,
     1998, 1991, 1953, 1994, 1959, 1986, 1982, 1957, 1978, 1959, 1993, 1980,
@@ -25,7 +25,7 @@ GOLDEN_YEARS = [
 def golden(spark):
     rows = []
     for i, year in enumerate(GOLDEN_YEARS, start=1):
-        # Passport 14 carries the impossible date of the original data.
+        # Passport 14 carries an impossible date.
         date = "1991-9-31" if i == 14 else f"{year}-{i % 12 + 1}-{i % 28 + 1}"
         rows.append((i, date))
     people = spark.createDataFrame(rows, "passport bigint, birth_date string")
@@ -59,7 +59,7 @@ def test_golden_report(golden, year, policy, expected):
         assert close(values[("trips", order)], want / 100)
 
 
-def test_golden_matches_original_assertions(golden):
+def test_golden_within_coarse_tolerances(golden):
     people, facts = golden
     values = _values(band_report(people, facts, 2017))
     assert abs(values[("salary", 1)] - 150) <= 1
