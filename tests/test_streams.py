@@ -109,16 +109,19 @@ def test_change_stream_survives_restart_and_late_changes(spark):
     assert sorted(tuple(r) for r in compacted.select(*stored.columns).collect()) == got
 
 
-def test_stream_needs_no_people_rescan(spark):
-    pytest.importorskip("pyspark")
+def test_people_flags_are_written_once(spark):
     work = fresh_path(spark, "test-flags")
     _split_into_files(_facts(spark, 30, 3), f"{work}/in", 1)
-    q = report_stream.start_report_stream(
-        _people(spark),
-        {"salary": parquet_stream(spark, f"{work}/in", FACTS)},
-        2017,
-        f"{work}/out",
-        f"{work}/checkpoint",
-    )
-    q.awaitTermination()
+    for _ in range(2):
+        q = report_stream.start_report_stream(
+            _people(spark),
+            {"salary": parquet_stream(spark, f"{work}/in", FACTS)},
+            2017,
+            f"{work}/out",
+            f"{work}/checkpoint",
+        )
+        q.awaitTermination()
     assert spark.read.parquet(f"{work}/out/people_flags").count() == 3
+    final = report_stream.latest_report(spark, f"{work}/out").collect()
+    expected = band_report(_people(spark), {"salary": _facts(spark, 30, 3)}, 2017).collect()
+    assert same_rows(final, expected)
