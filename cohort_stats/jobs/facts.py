@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.jobs import tables
+from cohort_stats.jobs import skew, tables
 from cohort_stats.operators import facts as ops
 from cohort_stats.operators import keyed
 from cohort_stats.session import fresh_path
@@ -100,40 +100,29 @@ DEFAULT_PASSPORT = 100050
 DEFAULT_MONTH = 5000
 
 
-# A passport with this many facts is joined map-side: more rows than one
-# shuffle partition of a few hundred megabytes should hold.
-HOT_PASSPORT_FACTS = 2_000_000
-# Broadcast copies stay below this many rows; beyond it the split is skipped.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def people_fact_join(
     spark: SparkSession,
     data_dir: str,
-    hot_facts: int = HOT_PASSPORT_FACTS,
+    hot_facts: int = skew.HEAVY_KEY_ROWS,
     work_path: str | None = None,
 ) -> DataFrame:
     """People rows joined to their salary facts: one row per matching pair.
 
-    Passports with at least ``hot_facts`` facts are found first and written
-    to the shared folder. When they and their people rows are few enough
-    to broadcast, their facts are joined map-side and only the rest is
-    shuffled; otherwise the plain sort-merge join runs and adaptive
-    execution splits hot partitions.
+    Passports with at least ``hot_facts`` facts are found first; when they
+    and their people rows are few enough to broadcast, their facts are
+    joined map-side and only the rest is shuffled.
     """
     people = tables.people(spark, data_dir)
     salary = tables.facts(spark, data_dir, "salary")
-    path = work_path or fresh_path(spark, "hot-passports")
-    ops.hot_passports(salary, hot_facts).write.mode("overwrite").parquet(path)
-    hot = spark.read.parquet(path)
-    hot_count = hot.count()
-    if hot_count == 0 or hot_count > MAX_BROADCAST_ROWS:
-        return ops.join_people_facts(people, salary)
-    hot_people_rows = (
-        people.join(F.broadcast(hot), people["passport"] == hot["_key"], "left_semi").count()
+    hot = skew.checked_heavy_keys(
+        spark,
+        salary,
+        F.col("passport_number").cast("long"),
+        people.where(F.col("passport").isNotNull()),
+        "passport",
+        hot_facts,
+        work_path,
     )
-    if hot_people_rows > MAX_BROADCAST_ROWS:
-        return ops.join_people_facts(people, salary)
     return ops.join_people_facts(people, salary, hot)
 
 

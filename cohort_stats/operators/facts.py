@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_stats.operators.joins import heavy_keys, join_with_heavy_keys
 from cohort_stats.schemas import FACT_COLUMNS
 
 
@@ -130,36 +131,20 @@ def join_people_facts(
     the same type.
 
     ``hot_passports`` (column ``_key``, small) names passports holding so
-    many facts that one task could not join them. Their facts are joined
-    map-side against a broadcast copy of their few people rows, so they are
-    never shuffled; all other facts take a sort-merge join. Without it the
-    join is one sort-merge join, and adaptive execution's skew handling is
-    what splits a hot partition.
+    many facts that one task could not join them; their facts are joined
+    map-side against a broadcast copy of their people rows and are never
+    shuffled (see :mod:`cohort_stats.operators.joins`). Without it the join
+    is one sort-merge join, and adaptive execution's skew handling is what
+    splits a hot partition.
     """
     f = facts.select(
         F.col("passport_number").cast("long").alias("_key"), "id", "month", "amount"
     )
     p = people.where(F.col("passport").isNotNull())
-    columns = ["passport", "birth_date", "id", "month", "amount"]
-    if hot_passports is None:
-        return p.join(f, p["passport"] == f["_key"], "inner").select(*columns)
-    hot = F.broadcast(hot_passports.select("_key"))
-    hot_people = p.join(hot, p["passport"] == hot["_key"], "left_semi")
-    hot_facts = f.join(hot, "_key", "left_semi")
-    cold_facts = f.join(hot, "_key", "left_anti")
-    cold = p.join(cold_facts, p["passport"] == cold_facts["_key"], "inner").select(*columns)
-    warm = F.broadcast(hot_people)
-    hot_pairs = hot_facts.join(warm, hot_facts["_key"] == warm["passport"], "inner").select(*columns)
-    return cold.unionByName(hot_pairs)
+    joined = join_with_heavy_keys(f, p, "_key", "passport", "inner", hot_passports)
+    return joined.select("passport", "birth_date", "id", "month", "amount")
 
 
 def hot_passports(facts: DataFrame, min_facts: int) -> DataFrame:
-    """Passport numbers (``_key`` BIGINT) with at least ``min_facts`` facts.
-
-    Counted with a map-side combine, so the count itself never skews.
-    """
-    return (
-        facts.groupBy(F.col("passport_number").cast("long").alias("_key"))
-        .agg(F.count(F.lit(1)).alias("facts"))
-        .where(F.col("facts") >= F.lit(int(min_facts)))
-    )
+    """Passport numbers (``_key`` BIGINT) with at least ``min_facts`` facts."""
+    return heavy_keys(facts, F.col("passport_number").cast("long"), min_facts)

@@ -50,3 +50,14 @@ def test_job_splits_hot_passports(spark, data_root):
     plain = fact_jobs.people_fact_join(spark, folder, hot_facts=10**12)
     assert split.count() == plain.count()
     assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_lookups_split_hot_probe_keys(spark, data_root):
+    from cohort_stats.jobs import stores
+
+    folder = f"{data_root}/odd"
+    for job in (stores.kv_lookup, stores.fact_record_lookup):
+        split = job(spark, folder, hot_probes=2)
+        plain = job(spark, folder, hot_probes=10**12)
+        assert split.count() == plain.count() == 2000
+        assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
