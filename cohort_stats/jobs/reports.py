@@ -310,7 +310,9 @@ def age_band_report_lines(
     folder under the shared checkpoint folder by default); the returned frame
     reads back the numbered lines stored beside them.
     """
-    lines = report_as_lines(age_band_report(spark, data_dir, as_of_year), METRICS)
+    lines = report_as_lines(
+        age_band_report(spark, data_dir, as_of_year), METRICS, [b.order for b in COMPAT]
+    )
     out = output_path or fresh_path(spark, "report-lines")
     lines.write.mode("overwrite").parquet(f"{out}/numbered")
     stored = spark.read.parquet(f"{out}/numbered")

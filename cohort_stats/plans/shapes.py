@@ -26,39 +26,26 @@ def report_as_map(report: DataFrame) -> DataFrame:
     )
 
 
-def report_as_lines(report: DataFrame, metric_order: Sequence[str]) -> DataFrame:
+def report_as_lines(
+    report: DataFrame, metric_order: Sequence[str], band_orders: Sequence[int]
+) -> DataFrame:
     """``line_no, metric, band, line``: one ``band,value`` line per report row.
 
-    Lines run through the metrics in the given order, bands youngest first,
-    and carry neither a header nor the metric name. Values are written as
-    plain decimal text that reads back to the same double.
+    Lines run through the metrics in the given order and, within a metric,
+    through the bands in the given order (youngest first); they carry
+    neither a header nor the metric name. Values are written as decimal text
+    that reads back to the same double. Line numbers are computed from the
+    two positions, so numbering needs no sort or single-partition window.
     """
-    rank = F.coalesce(
-        *[F.when(F.col("metric") == F.lit(m), F.lit(i)) for i, m in enumerate(metric_order)],
-        F.lit(len(metric_order)),
-    )
-    numbered = report.select(
-        "metric",
-        "band_order",
-        "band",
-        "avg_value",
-        rank.alias("_metric_rank"),
-    ).select(
-        F.row_number().over(
-            _line_window()
-        ).cast("int").alias("line_no"),
+    metric_pos = F.array_position(F.array(*[F.lit(m) for m in metric_order]), F.col("metric"))
+    band_pos = F.array_position(F.array(*[F.lit(int(b)) for b in band_orders]), F.col("band_order"))
+    line_no = (metric_pos - 1) * F.lit(len(band_orders)) + band_pos
+    return report.select(
+        line_no.cast("int").alias("line_no"),
         "metric",
         "band",
         F.concat_ws(",", F.col("band"), _decimal_text(F.col("avg_value"))).alias("line"),
     )
-    return numbered
-
-
-def _line_window():
-    from pyspark.sql import Window
-
-    # The report has a few rows only; numbering them in one window is bounded.
-    return Window.orderBy("_metric_rank", "band_order")
 
 
 def _decimal_text(value):

@@ -177,7 +177,7 @@ def test_map_and_lines_shapes(golden):
     as_map = report_as_map(report).first().report
     assert set(as_map) == {"salary", "trips"}
     assert close(as_map["salary"][1], 4300 / 21) and as_map["trips"][0] == 1.5
-    lines = report_as_lines(report, ["salary", "trips"]).orderBy("line_no").collect()
+    lines = report_as_lines(report, ["salary", "trips"], [1, 2, 3]).orderBy("line_no").collect()
     assert [r.line_no for r in lines] == [1, 2, 3, 4, 5, 6]
     assert [r.metric for r in lines] == ["salary"] * 3 + ["trips"] * 3
     assert lines[0].line == "under_twenty,150.0"
@@ -190,6 +190,6 @@ def test_lines_never_use_exponents(spark):
         [("salary", 1, "under_twenty", 12345678.5), ("salary", 2, "x", 1.0e-5)],
         "metric string, band_order int, band string, avg_value double",
     )
-    lines = [r.line for r in report_as_lines(report, ["salary"]).orderBy("line_no").collect()]
+    lines = [r.line for r in report_as_lines(report, ["salary"], [1, 2]).orderBy("line_no").collect()]
     assert lines[0] == "under_twenty,12345678.5"
     assert "E" not in lines[1] and close(float(lines[1].split(",")[1]), 1.0e-5)
