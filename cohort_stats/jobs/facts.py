@@ -150,7 +150,7 @@ def facts_without_person(
     """
     tagged = ops.tag_metrics(tables.metric_facts(spark, data_dir))
     path = work_path or fresh_path(spark, "orphan-passports")
-    ops.orphan_passports(tagged, tables.people(spark, data_dir)).write.mode("overwrite").parquet(path)
+    ops.orphan_passports(tagged, tables.people(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return ops.facts_of_passports(tagged, spark.read.parquet(path))
 
 

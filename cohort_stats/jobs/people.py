@@ -162,7 +162,7 @@ def people_date_validation(
         "output",
         F.when(ops.is_quarantined(F.col("status")), F.lit("quarantine")).otherwise(F.lit("clean")),
     )
-    classified.write.mode("overwrite").partitionBy("output").parquet(out)
+    classified.write.mode("errorifexists").partitionBy("output").parquet(out)
     return spark.read.parquet(out).select("passport", "birth_date", "status", "birth_year")
 
 
@@ -196,12 +196,12 @@ def people_text_normalize(
     count is also logged. Returns the written typed rows.
     """
     out = output_path or fresh_path(spark, "people-normalized")
-    ops.people_from_text(tables.people_text(spark, data_dir)).write.mode("overwrite").parquet(
+    ops.people_from_text(tables.people_text(spark, data_dir)).write.mode("errorifexists").parquet(
         f"{out}/people"
     )
     typed = spark.read.parquet(f"{out}/people")
     summary = unreadable_passports(typed)
-    summary.write.mode("overwrite").parquet(f"{out}/unreadable")
+    summary.write.mode("errorifexists").parquet(f"{out}/unreadable")
     count = spark.read.parquet(f"{out}/unreadable").first()[0]
     _log.info("people text: %d rows with a passport that cannot be read", count)
     return typed

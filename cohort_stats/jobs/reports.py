@@ -314,7 +314,7 @@ def age_band_report_lines(
         age_band_report(spark, data_dir, as_of_year), METRICS, [b.order for b in COMPAT]
     )
     out = output_path or fresh_path(spark, "report-lines")
-    lines.write.mode("overwrite").parquet(f"{out}/numbered")
+    lines.write.mode("errorifexists").parquet(f"{out}/numbered")
     stored = spark.read.parquet(f"{out}/numbered")
     writers.write_lines(stored.orderBy("line_no"), f"{out}/text")
     return stored

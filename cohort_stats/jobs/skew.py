@@ -34,7 +34,7 @@ def checked_heavy_keys(
     """Heavy keys of ``big`` as a written table, or None when there are none
     or when broadcasting them or ``small``'s rows for them is not safe."""
     path = work_path or fresh_path(spark, "heavy-keys")
-    heavy_keys(big, big_key, min_rows).write.mode("overwrite").parquet(path)
+    heavy_keys(big, big_key, min_rows).write.mode("errorifexists").parquet(path)
     heavy = spark.read.parquet(path)
     count = heavy.count()
     if count == 0 or count > MAX_BROADCAST_ROWS:

@@ -1,4 +1,8 @@
-"""Writers for people files and report text."""
+"""Writers for people files and report text.
+
+Every writer creates its target folder and refuses one that already
+exists, so a write never removes what a path held before.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame
 
 def write_people_json(people: DataFrame, path: str) -> None:
     """People as JSON lines, one object per row; null fields are left out."""
-    people.write.mode("overwrite").json(path)
+    people.write.mode("errorifexists").json(path)
 
 
 def write_people_csv(people: DataFrame, path: str) -> None:
@@ -17,7 +21,7 @@ def write_people_csv(people: DataFrame, path: str) -> None:
     reads back as empty text, and null is an unquoted empty field.
     """
     (
-        people.write.mode("overwrite")
+        people.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -30,4 +34,4 @@ def write_people_csv(people: DataFrame, path: str) -> None:
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """One text line per row, no header, in the frame's order within one file."""
-    lines.select(column).coalesce(1).write.mode("overwrite").text(path)
+    lines.select(column).coalesce(1).write.mode("errorifexists").text(path)

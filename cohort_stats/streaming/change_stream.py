@@ -54,7 +54,7 @@ def current_stores(base: DataFrame, change_table: DataFrame) -> DataFrame:
 
 def compact(stores: DataFrame, path: str) -> DataFrame:
     """Write the merged stores out as a new base and read them back."""
-    stores.write.mode("overwrite").partitionBy("metric").parquet(path)
+    stores.write.mode("errorifexists").partitionBy("metric").parquet(path)
     spark = stores.sparkSession
     return spark.read.parquet(path).select(*KEY, *RECORD).withColumn(
         "id", F.col("id").cast("long")

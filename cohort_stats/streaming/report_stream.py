@@ -218,6 +218,7 @@ def start_report_stream(
                 (F.coalesce("people", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).alias("people"),
             )
         )
+        # A batch replayed after a failure rewrites the folders it wrote before.
         here = f"{output_path}/totals/batch_id={batch_id}"
         totals.coalesce(1).write.mode("overwrite").parquet(here)
         stored = spark.read.parquet(here)
