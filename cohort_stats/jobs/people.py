@@ -88,6 +88,14 @@ SELECT passport AS passport_text,
 FROM citizens_text
 """
 
+# How many people-text rows have a passport that cannot be read.
+PEOPLE_TEXT_UNREADABLE_COUNT_SQL = """
+SELECT count(*) FILTER (
+  WHERE TRY_CAST(regexp_extract(passport, '^[ \\t]*([+-]?[0-9]+)[ \\t]*$', 1) AS BIGINT) IS NULL
+) AS unreadable
+FROM citizens_text
+"""
+
 # Exact repeated people rows removed.
 PEOPLE_DISTINCT_SQL = "SELECT DISTINCT passport, birth_date FROM citizens"
 
@@ -212,6 +220,11 @@ def unreadable_passports(normalized: DataFrame) -> DataFrame:
     return normalized.agg(F.count(F.when(~F.col("passport_ok"), F.lit(1))).alias("unreadable"))
 
 
+def people_text_unreadable_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: how many people-text rows have a passport that cannot be read."""
+    return unreadable_passports(ops.people_from_text(tables.people_text(spark, data_dir)))
+
+
 def people_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """People with exact repeated rows removed."""
     return ops.distinct_people(tables.people(spark, data_dir))
