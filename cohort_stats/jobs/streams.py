@@ -70,3 +70,17 @@ def fact_change_stream_upsert(
     return change_stream.current_stores(
         base, change_stream.read_change_table(spark, f"{work}/changes")
     )
+
+
+def fact_store_compaction(
+    spark: SparkSession, data_dir: str, work_path: str | None = None
+) -> DataFrame:
+    """Fold the streamed change log into a new base of the fact stores.
+
+    Runs the change stream, then writes the merged stores once as a new
+    base partitioned by metric and reads it back; later reads of the
+    stores start from this base instead of merging every change again.
+    """
+    work = work_path or fresh_path(spark, "change-compaction")
+    merged = fact_change_stream_upsert(spark, data_dir, work_path=work)
+    return change_stream.compact(merged, f"{work}/compacted")
