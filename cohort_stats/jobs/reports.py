@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_stats.functions.bands import COMPAT, CONTIGUOUS, bands_from_table
 from cohort_stats.functions.dates import LENIENT, STRICT
 from cohort_stats.jobs import sql_parts, tables
+from cohort_stats.jobs.stores import written_latest_changes
 from cohort_stats.operators.changes import upsert
 from cohort_stats.operators.facts import tag_metrics
 from cohort_stats.operators.people import typed_people
@@ -257,8 +258,13 @@ def age_band_report_csv_people(
 def age_band_report_after_changes(
     spark: SparkSession, data_dir: str, as_of_year: int | None = None
 ) -> DataFrame:
-    """The report over the fact collections as they stand after the change log."""
-    merged = upsert(tag_metrics(tables.metric_facts(spark, data_dir)), tables.fact_changes(spark, data_dir))
+    """The report over the fact collections as they stand after the change log.
+
+    The latest change per key is written first; when it is small the facts
+    are merged where they are read, and only per-person totals are shuffled.
+    """
+    latest = written_latest_changes(spark, tables.fact_changes(spark, data_dir))
+    merged = upsert(tag_metrics(tables.metric_facts(spark, data_dir)), latest=latest)
     people = tables.people(spark, data_dir)
     return plans.band_report_tagged(
         people, merged, list(METRICS), resolve_year(as_of_year), COMPAT, LENIENT

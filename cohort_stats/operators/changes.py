@@ -38,27 +38,27 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
 def upsert(
     base: DataFrame,
-    changes: DataFrame,
+    changes: DataFrame | None = None,
     keys: Sequence[str] = KEY,
     record: Sequence[str] = RECORD,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a change log to a keyed collection; nothing is deleted.
 
     For each key with changes the latest change replaces the base record or
-    inserts a new one; other keys keep their base record. Both sides hold
-    one row per key when they meet, so the full outer join cannot skew; the
-    change side keeps the hash partitioning its reduction produced.
-    Re-applying the same changes gives the same rows.
+    inserts a new one; other keys keep their base record. Base rows whose
+    key changed are removed with an anti join and the latest changes are
+    added, so when the latest changes are small enough to broadcast the base
+    is filtered where it is read and never shuffled. ``latest`` may pass
+    :func:`latest_changes` precomputed (for example written to storage,
+    which gives Spark its exact size). Re-applying the same changes gives
+    the same rows.
     """
     keys, record = list(keys), list(record)
-    latest = latest_changes(changes.select(*keys, *record, "seq"), keys).select(
-        *keys, *[F.col(c).alias(f"_new_{c}") for c in record], F.lit(True).alias("_changed")
-    )
-    merged = base.select(*keys, *record).join(latest, keys, "full")
-    return merged.select(
-        *keys,
-        *[
-            F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-            for c in record
-        ],
-    )
+    if latest is None:
+        if changes is None:
+            raise ValueError("pass the changes or their latest_changes")
+        latest = latest_changes(changes.select(*keys, *record, "seq"), keys)
+    latest = latest.select(*keys, *record)
+    unchanged = base.select(*keys, *record).join(latest.select(*keys), keys, "left_anti")
+    return unchanged.unionByName(latest)
