@@ -90,3 +90,10 @@ def test_no_job_uses_python_functions(spark, folder):
     ):
         text = plan_text(df)
         assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+def test_change_merge_filters_facts_without_shuffling_them(spark, folder):
+    text = plan_text(reports.age_band_report_after_changes(spark, folder, 2017))
+    assert re.search(r"BroadcastHashJoin LeftAnti", text)
+    assert not re.search(r"hashpartitioning\(metric#\d+, id#\d+L?", text)
+    assert not re.search(r"hashpartitioning\(id#\d+L?", text)
