@@ -33,5 +33,11 @@ def write_people_csv(people: DataFrame, path: str) -> None:
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """One text line per row, no header, in the frame's order within one file."""
-    lines.select(column).coalesce(1).write.mode("errorifexists").text(path)
+    """One text line per row, no header.
+
+    A frame sorted with ``orderBy`` is range-partitioned, and its part files
+    are numbered in partition order, so reading the files in name order
+    gives the lines in the frame's order without funnelling them through
+    one task.
+    """
+    lines.select(column).write.mode("errorifexists").text(path)

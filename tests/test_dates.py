@@ -10,7 +10,7 @@ from cohort_stats.functions.dates import (
 )
 from cohort_stats.functions.passports import passport_from_text
 
-# Birth-date texts with the year each policy reads from them and the status.
+# Made-up birth-date texts with the year each policy reads from them and the status.
 CASES = [
     ("1980-1-1", 1980, 1980, "valid"),
     ("1980-01-01", 1980, 1980, "valid"),
@@ -81,7 +81,7 @@ def test_age_ignores_birthdays_and_goes_negative(spark):
     assert ages == [19, -3, None]
 
 
-# Passport texts and the number each denotes, or None when unreadable.
+# Made-up passport texts and the number each denotes, or None when unreadable.
 PASSPORTS = [
     ("123", 123),
     (" 123", 123),

@@ -10,7 +10,7 @@ from cohort_stats import COMPAT, CONTIGUOUS, LENIENT, STRICT, band_report
 from cohort_stats.plans.report import band_report_yearly
 from helpers import close
 
-# Birth-date texts, valid and not, with the year each policy reads from them.
+# Made-up birth-date texts, valid and not, with the year each policy reads from them.
 DATES = {
     "1998-12-31": (1998, 1998),
     "1997-6-1": (1997, 1997),

@@ -78,7 +78,7 @@ def test_golden_population(golden):
     assert rows[("trips", 2)].facts == 21
 
 
-# One people row each; the listed amounts are that passport's facts.
+# Made-up people, one row each; the listed amounts are that passport's facts.
 EDGE_PEOPLE = [
     (1, "1998-12-31"),
     (2, "2020-1-1"),

@@ -22,6 +22,7 @@ def _split_into_files(df, folder, parts):
 
 
 def _people(spark):
+    # Made-up people: a repeated passport in two bands, a bad date and a null passport.
     return spark.createDataFrame(
         [(1, "1998-1-1"), (2, "1980-5-5"), (2, "1950-5-5"), (3, "1960-2-2"), (4, "bad"), (None, "1990-1-1")],
         "passport bigint, birth_date string",
