@@ -27,8 +27,14 @@ def age_band_report_stream(
     as_of_year: int | None = None,
     work_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    method: str = "incremental",
 ) -> DataFrame:
-    """The report kept current while salary and trips facts stream in."""
+    """The report kept current while salary and trips facts stream in.
+
+    ``method`` chooses between per-batch work in proportion to the people a
+    batch touches (``incremental``) and a JVM-only recompute from all
+    per-person totals after each batch (``recompute``).
+    """
     work = work_path or fresh_path(spark, "report-stream")
     streams = {
         metric: parquet_stream(spark, data_dir, FACTS, f"{metric}.parquet", max_files_per_trigger)
@@ -42,6 +48,7 @@ def age_band_report_stream(
         checkpoint_path=f"{work}/checkpoint",
         bands=COMPAT,
         policy=LENIENT,
+        method=method,
     )
     query.awaitTermination()
     return report_stream.latest_report(spark, f"{work}/out")

@@ -35,7 +35,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohort_stats.functions.bands import COMPAT, AgeBand, resolve_bands
 from cohort_stats.functions.dates import LENIENT
-from cohort_stats.plans.report import person_band_flags
+from cohort_stats.operators.facts import tag_metrics
+from cohort_stats.plans.report import person_band_flags, person_fact_totals, report_from_totals
 from cohort_stats.streaming.sources import parquet_stream
 
 _UNION = T.StructType(
@@ -146,14 +147,26 @@ def start_report_stream(
     policy: str = LENIENT,
     available_now: bool = True,
     processing_time: str | None = None,
+    method: str = "incremental",
 ) -> StreamingQuery:
     """Start the streaming report; six rows are published per micro-batch.
 
     ``people`` is the static people table; ``fact_streams`` maps metric
     names to streaming fact frames. The report of batch ``k`` lands in
     ``<output_path>/reports/batch_id=k``; read the newest with
-    :func:`latest_report`. Restarting with the same paths resumes.
+    :func:`latest_report`. Restarting with the same paths resumes; a
+    checkpoint belongs to one method.
+
+    ``method="incremental"`` (the default) costs each batch work in
+    proportion to the people it touches, through per-person state in
+    Python workers. ``method="recompute"`` keeps per-person totals in Spark's
+    own streaming aggregation and recomputes the six rows from all of them
+    after every batch: all on the JVM, so cheaper per person, but each batch
+    costs work in proportion to everyone ever seen. Prefer it for a first
+    load of a large history or for few, very large batches.
     """
+    if method not in ("incremental", "recompute"):
+        raise ValueError("method must be 'incremental' or 'recompute'")
     spark = people.sparkSession
     bands = resolve_bands(bands)
     metrics = list(fact_streams)
@@ -167,6 +180,11 @@ def start_report_stream(
             F.lit(None).cast("double").alias("s"),
             F.array(*[F.col(f"in_band_{b.order}") for b in bands]).alias("flags"),
         ).write.parquet(flags_path)
+    if method == "recompute":
+        return _start_recompute(
+            spark, flags_path, fact_streams, bands, output_path, checkpoint_path,
+            available_now, processing_time,
+        )
     people_stream = parquet_stream(spark, flags_path, _UNION)
 
     facts = None
@@ -239,6 +257,42 @@ def start_report_stream(
     return writer.start()
 
 
+def _start_recompute(
+    spark: SparkSession,
+    flags_path: str,
+    fact_streams: Mapping[str, DataFrame],
+    bands: Sequence[AgeBand],
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool,
+    processing_time: str | None,
+) -> StreamingQuery:
+    metrics = list(fact_streams)
+    totals = person_fact_totals(tag_metrics(fact_streams), metrics)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        flags = spark.read.parquet(flags_path).select(
+            "passport",
+            *[F.col("flags")[i].alias(f"in_band_{b.order}") for i, b in enumerate(bands)],
+        )
+        report = report_from_totals(flags, batch, metrics, bands)
+        # A batch replayed after a failure rewrites the folder it wrote before.
+        report.coalesce(1).write.mode("overwrite").parquet(
+            f"{output_path}/reports/batch_id={batch_id}"
+        )
+
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

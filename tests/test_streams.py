@@ -38,8 +38,9 @@ def _facts(spark, n, salt):
     )
 
 
-def test_report_stream_survives_restart(spark):
-    work = fresh_path(spark, "test-report-stream")
+@pytest.mark.parametrize("method", ["incremental", "recompute"])
+def test_report_stream_survives_restart(spark, method):
+    work = fresh_path(spark, f"test-report-stream-{method}")
     salary, trips = _facts(spark, 200, 1), _facts(spark, 120, 2)
     first_salary, later_salary = salary.where("id < 1000"), salary.where("id >= 1000")
     _split_into_files(first_salary, f"{work}/in/salary", 3)
@@ -51,7 +52,7 @@ def test_report_stream_survives_restart(spark):
             "trips": parquet_stream(spark, f"{work}/in/trips", FACTS, max_files_per_trigger=1),
         }
         q = report_stream.start_report_stream(
-            _people(spark), streams, 2017, f"{work}/out", f"{work}/checkpoint"
+            _people(spark), streams, 2017, f"{work}/out", f"{work}/checkpoint", method=method
         )
         q.awaitTermination()
 
