@@ -72,6 +72,7 @@ def _worker_functions(num_metrics: int, num_bands: int):
     value and the executors need nothing of this package installed.
     """
     columns = ["passport", "metric_ix", "n", "s", "flags"]
+    delta_columns = ["metric_ix", "band_ix", "d_sum", "d_cnt"]
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Combine one partition's rows per person: facts summed per metric, flags kept."""
@@ -106,33 +107,31 @@ def _worker_functions(num_metrics: int, num_bands: int):
             flags, n, s = [False] * num_bands, [0] * num_metrics, [0.0] * num_metrics
         before = contributions(flags, n, s)
         for pdf in pdfs:
-            metric_ix = pdf["metric_ix"].to_numpy(dtype="float64", na_value=np.nan)
+            # Plain column arrays: nulls arrive as NaN in these numeric columns.
+            metric_ix = pdf["metric_ix"].values.astype("float64")
             is_person = np.isnan(metric_ix)
             if is_person.any():
-                for row_flags in pdf["flags"].to_numpy()[is_person]:
+                for row_flags in pdf["flags"].values[is_person]:
                     flags = [a or bool(b) for a, b in zip(flags, row_flags)]
             is_fact = ~is_person
             if is_fact.any():
-                counts = pdf["n"].to_numpy(dtype="float64", na_value=0.0)[is_fact]
-                totals = pdf["s"].to_numpy(dtype="float64", na_value=0.0)[is_fact]
+                counts = pdf["n"].values[is_fact]
+                totals = pdf["s"].values[is_fact]
                 for ix, count, total in zip(metric_ix[is_fact], counts, totals):
                     n[int(ix)] += int(count)
                     s[int(ix)] += float(total)
         after = contributions(flags, n, s)
         state.update((flags, n, s))
-        out_metric, out_band, out_sum, out_cnt = [], [], [], []
+        rows = []
         for cell in set(before) | set(after):
             old_sum, old_cnt = before.get(cell, (0.0, 0))
             new_sum, new_cnt = after.get(cell, (0.0, 0))
             if old_sum != new_sum or old_cnt != new_cnt:
-                out_metric.append(cell[0])
-                out_band.append(cell[1])
-                out_sum.append(new_sum - old_sum)
-                out_cnt.append(new_cnt - old_cnt)
-        if out_metric:
-            yield pd.DataFrame(
-                {"metric_ix": out_metric, "band_ix": out_band, "d_sum": out_sum, "d_cnt": out_cnt}
-            )
+                rows.append((cell[0], cell[1], new_sum - old_sum, new_cnt - old_cnt))
+        if rows:
+            # One float block is the cheapest frame to build; the integral
+            # columns convert back to their declared integer types.
+            yield pd.DataFrame(np.array(rows, dtype="float64"), columns=delta_columns)
 
     return combine, update
 
