@@ -125,3 +125,13 @@ def test_upsert_applies_latest_change_and_is_repeatable(spark):
     assert again == got
     latest = {(r.metric, r.id): (r.seq, r.changes) for r in latest_changes(changes).collect()}
     assert latest == {("salary", 2): (9, 3), ("salary", 3): (6, 1)}
+
+
+def test_append_adds_rows_and_creates_missing_store(spark, catalog):
+    first = generate_range_facts(spark, 3).drop("key")
+    second = generate_range_facts(spark, 2).drop("key").withColumn("id", F.col("id") + 100)
+    assert not catalog.exists("appended")
+    catalog.append("appended", first)
+    catalog.append("appended", second)
+    assert catalog.exists("appended")
+    assert sorted(r.id for r in catalog.read("appended").collect()) == [0, 1, 2, 100, 101]
