@@ -1,0 +1 @@
+"""Column expressions: birth-date parsing and validation, passport text, age bands."""
