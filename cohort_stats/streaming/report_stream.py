@@ -4,7 +4,8 @@ Per-batch work grows with the batch, not with the number of people:
 
 1. People are static. Their band flags are computed once, by a batch job
    over the people table, and written to a folder that the query reads as
-   a stream, so each person's flags enter the state store once.
+   a stream, so each person's flags enter the state store once, with the
+   first batch. People in no band keep no state at all.
 2. Each micro-batch of facts is combined per partition and person first
    (a stateless ``mapInPandas``), so a person owning a third of all facts
    arrives as at most one row per partition.
@@ -120,6 +121,12 @@ def _worker_functions(num_metrics: int, num_bands: int):
                 for ix, count, total in zip(metric_ix[is_fact], counts, totals):
                     n[int(ix)] += int(count)
                     s[int(ix)] += float(total)
+        if not any(flags):
+            # Band flags all arrive with the first batch, so a person in no
+            # band then never contributes: keep no state for them.
+            if state.exists:
+                state.remove()
+            return
         after = contributions(flags, n, s)
         state.update((flags, n, s))
         rows = []
