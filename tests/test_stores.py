@@ -135,3 +135,21 @@ def test_append_adds_rows_and_creates_missing_store(spark, catalog):
     catalog.append("appended", second)
     assert catalog.exists("appended")
     assert sorted(r.id for r in catalog.read("appended").collect()) == [0, 1, 2, 100, 101]
+
+
+def test_store_jobs_return_stable_frames_and_keep_named_stores(spark, data_root):
+    from cohort_stats.jobs import stores as store_jobs
+
+    folder = f"{data_root}/sf0.001"
+    refreshed = store_jobs.fact_store_refresh(spark, folder)
+    merged = store_jobs.fact_upsert(spark, folder)
+    # Each call wrote its own stores: the first frame still reads what it loaded.
+    assert refreshed.count() == 7000 + 3500
+    assert merged.count() >= refreshed.count()
+
+    root = fresh_path(spark, "kept-stores")
+    store_jobs.fact_store_refresh(spark, folder, root=root, database="kept_stores")
+    once = store_jobs.fact_upsert(spark, folder, root=root, database="kept_stores")
+    first = sorted(tuple(r) for r in once.collect())
+    twice = store_jobs.fact_upsert(spark, folder, root=root, database="kept_stores")
+    assert sorted(tuple(r) for r in twice.collect()) == first
