@@ -7,8 +7,8 @@ sit the table operations a data team needs to feed it: reading people from
 JSON, CSV or Parquet, validating birth dates, loading and refreshing fact
 stores, applying a change log, key lookups and parameterized SQL.
 
-Every operation is a DataFrame-to-DataFrame function planned by Catalyst;
-``cohort_stats.jobs`` wires them to tables stored as Parquet files.
+Every batch operation is a DataFrame-to-DataFrame function planned by
+Catalyst; ``cohort_stats.jobs`` wires them to tables stored as Parquet files.
 """
 
 from cohort_stats.functions.bands import COMPAT, CONTIGUOUS, PRESETS, AgeBand
