@@ -21,7 +21,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="cohort-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("cohort-stats-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
