@@ -170,7 +170,7 @@ class LanguageModels:
 def _sampled(docs: DataFrame, key: str, label: str, rows: int) -> DataFrame:
     """About ``rows`` documents of each language, chosen by a hash of their key."""
     labelled = docs.where(F.col(label).isNotNull())
-    shares = labelled.groupBy(label).agg((F.lit(float(rows)) / F.count("*")).alias("__share"))
+    shares = labelled.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("__share"))
     chance = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_003)) / 1_000_003.0
     return labelled.withColumn("__chance", chance).join(shares, label).where("__chance < __share")
 
