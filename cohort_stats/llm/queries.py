@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.llm import decontamination, language_id
+from cohort_stats.llm import decontamination, language_id, near_duplicates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("hit_items"), ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, over shingles of four words."""
+    docs = table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, words=4).withColumnRenamed("id", "doc_id")
