@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.llm import decontamination, language_id, near_duplicates
+from cohort_stats.llm import decontamination, language_id, near_duplicates, sentencepiece_codec, token_files
+from cohort_stats.session import fresh_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +42,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, over shingles of four words."""
     docs = table(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_groups(docs, words=4).withColumnRenamed("id", "doc_id")
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes the corpus as token ids, reads the files back and returns a digest of every document's ids."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = fresh_path(spark, "token-files")
+    token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer, path, end_id=2)
+    read = token_files.read_token_files(spark, path)
+    return read.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = sentencepiece_codec.encode_pieces(table(spark, data_dir, "documents"), model, keep=["doc_id"])
+    return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
