@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.llm import decontamination, language_id, near_duplicates, sentencepiece_codec, token_files
+from cohort_stats.llm import chat_format, decontamination, language_id, near_duplicates, sentencepiece_codec, token_files
 from cohort_stats.session import fresh_path
 
 
@@ -58,3 +58,8 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None =
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = sentencepiece_codec.encode_pieces(table(spark, data_dir, "documents"), model, keep=["doc_id"])
     return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
+
+
+def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text from the view of each participant."""
+    return chat_format.participant_views(table(spark, data_dir, "conversations")).withColumnRenamed("dialogue_id", "conv_id")
