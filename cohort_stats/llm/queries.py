@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.llm import chat_format, decontamination, language_id, near_duplicates, sentencepiece_codec, token_files
+from cohort_stats.llm import chat_format, decontamination, language_id, near_duplicates, sentencepiece_codec, token_files, toxicity
 from cohort_stats.session import fresh_path
 
 
@@ -63,3 +63,12 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None =
 def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text from the view of each participant."""
     return chat_format.participant_views(table(spark, data_dir, "conversations")).withColumnRenamed("dialogue_id", "conv_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four of five folds of the labelled documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held = language_id.held_out(F.col("doc_id"), 5, 0)
+    model = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").where(~held))
+    found = toxicity.score_toxicity(docs, model).withColumnRenamed("key", "doc_id")
+    return found.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
