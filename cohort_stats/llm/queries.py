@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.llm import chat_format, decontamination, language_id, near_duplicates, sentencepiece_codec, token_files, toxicity
+from cohort_stats.llm import chat_format, decontamination, language_id, line_dedup, near_duplicates, sentencepiece_codec, token_files, toxicity
 from cohort_stats.session import fresh_path
 
 
@@ -72,3 +72,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").where(~held))
     found = toxicity.score_toxicity(docs, model).withColumnRenamed("key", "doc_id")
     return found.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
