@@ -37,12 +37,18 @@ def _frequency_classes(texts: DataFrame) -> np.ndarray:
 
 
 def _numbered(line: Column | str, classes: np.ndarray) -> Column:
-    """The different words of a line as numbers, rare words first."""
+    """The different words of a line as numbers, rare words first.
+
+    The most frequent words stand out by their group's count. All others are
+    ordered by length, since long words are rarer than short ones.
+    """
     known = F.lit(classes)
 
     def number(word: Column) -> Column:
         own = F.xxhash64(word)
-        return F.shiftleft(known[F.pmod(own, F.lit(GROUPS)).cast("int")], 57).bitwiseOR(F.shiftrightunsigned(own, 7))
+        common = F.shiftleft(known[F.pmod(own, F.lit(GROUPS)).cast("int")], 57)
+        short = F.shiftleft(63 - F.least(F.char_length(word), F.lit(63)).cast("bigint"), 51)
+        return common.bitwiseOR(short).bitwiseOR(F.shiftrightunsigned(own, 13))
 
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
@@ -86,9 +92,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     earliest = F.min(F.struct("doc", "no", "n", "place")).over(same_word).alias("earliest")
     shared = held.select("*", earliest, F.count("*").over(same_word).alias("holders")).where("holders > 1").drop("holders")
     shared = written(shared)
-    involved = shared.groupBy("doc").agg(F.collect_set("no").alias("nos"))
-    words = texts.join(involved, "doc").select("doc", F.explode("nos").alias("no"), F.split("text", "\n").alias("lines"))
-    words = written(words.select("doc", "no", _numbered(F.col("lines")[F.col("no")], classes).alias("words")))
+    involved = lines.join(shared.select("doc", "no").distinct(), ["doc", "no"])
+    words = written(involved.select("doc", "no", _numbered("line", classes).alias("words")))
 
     # Most repeats already match the earliest line; only the others are compared with all earlier lines.
     near = shared.select("doc", "no", "n", "place", *(F.col(f"earliest.{c}").alias(f"{c}_a") for c in ("doc", "no", "n", "place")))
@@ -120,8 +125,13 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     column ``lines_removed`` of ``docs`` is replaced.
     """
     found = repeated_lines(docs, key, text, similarity, least_words)
-    kept = F.filter(F.split(text, "\n"), lambda line, no: ~F.array_contains("repeats", no))
+    split = F.array(F.split(text, "\n"))  # as the only element of an array, a lambda can name it and it is split once
+
+    def others(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
+        return F.array_join(F.transform(numbers, lambda no: lines[no]), "\n")
+
     out = docs.drop("lines_removed").join(found.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left")
-    changed = F.when(F.col("repeats").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    changed = F.when(F.col("repeats").isNull(), F.col(text)).otherwise(F.transform(split, others)[0])
     removed = F.when(F.col("repeats").isNull(), 0).otherwise(F.size("repeats"))
     return out.withColumns({text: changed, "lines_removed": removed}).drop("__doc", "repeats")
