@@ -1,56 +1,75 @@
 """Removes lines that repeat or nearly repeat an earlier line of the corpus.
 
-An exact set-similarity join over the words of lines, in DataFrame operations
-only. Words are numbered so that rare ones come first. Two lines as similar as
-asked share a word among the first few of each, so only lines that share such
-a word are compared, and only if their lengths and the word's places allow the
-similarity. Equal lines count once in all of this.
+An exact set-similarity join over the words of lines. Words are numbered so
+that rare ones come first. Two lines as similar as asked share a word among the
+first few of each, so only lines that share such a word are compared, and only
+if their lengths and the word's places allow the similarity. Equal lines count
+once in all of this. Words are counted and numbered in arrays; grouping, joins
+and the final comparison are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_stats.llm.components import written
+from cohort_stats.llm.shingles import IN_WORD
+from cohort_stats.llm.text_arrays import blocks, hash_spans, lower_ascii, text_bytes, with_columns, word_spans
 
 SIMILARITY = 80
 #: Lines of fewer different words repeat by chance and are kept.
 LEAST_WORDS = 5
 #: Groups of words whose frequencies are counted.
-GROUPS = 4096
+GROUPS = 1 << 18
 
 
-def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(texts)
+    data = lower_ascii(data)
+    starts, lengths, firsts = word_spans(data, offsets, IN_WORD)
+    return hash_spans(data, starts, lengths), lengths, firsts
 
 
 def _frequency_classes(texts: DataFrame) -> np.ndarray:
-    """For each group of words the number of binary digits of its count."""
-    group = F.pmod(F.xxhash64("word"), F.lit(GROUPS)).cast("int").alias("group")
-    counts = texts.select(F.explode(_words("text")).alias("word")).groupBy(group).count().collect()
-    out = np.zeros(GROUPS, np.int64)
-    for number, count in counts:
-        out[number] = count.bit_length()
+    """For each group of words four times the binary logarithm of its count."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(GROUPS, np.int64)
+        for block in blocks(batches, "text"):
+            counts += np.bincount((_hashed_words(block.column("text"))[0] % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+        groups = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(counts[groups])], ["group", "n"])
+
+    # At most one row for each group.
+    found = texts.select("text").mapInArrow(count, "group bigint, n bigint").groupBy("group").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(GROUPS, np.uint8)
+    out[found["group"].to_numpy(np.int64)] = 1 + 2 * np.log2(found["n"].to_numpy(float))
     return out
 
 
-def _numbered(line: Column | str, classes: np.ndarray) -> Column:
-    """The different words of a line as numbers, rare words first.
+def _numbered(lines: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of each line as numbers, rare words first, and each line's first word.
 
-    The most frequent words stand out by their group's count. All others are
-    ordered by length, since long words are rarer than short ones.
+    Among words of like frequency long ones come first, which are rarer as a rule.
     """
-    known = F.lit(classes)
+    hashes, lengths, firsts = _hashed_words(lines)
+    common = classes[(hashes % np.uint64(GROUPS)).astype(np.int64)].astype(np.int64) << 56
+    numbers = common | (63 - np.minimum(lengths, 63)) << 50 | (hashes >> np.uint64(14)).astype(np.int64)
+    rows = np.repeat(np.arange(len(lines)), np.diff(firsts))
+    order = np.lexsort((numbers, rows))
+    numbers, rows = numbers[order], rows[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (numbers[1:] != numbers[:-1]) | (rows[1:] != rows[:-1])
+    return numbers[new], np.searchsorted(rows[new], np.arange(len(lines) + 1))
 
-    def number(word: Column) -> Column:
-        own = F.xxhash64(word)
-        common = F.shiftleft(known[F.pmod(own, F.lit(GROUPS)).cast("int")], 57)
-        short = F.shiftleft(63 - F.least(F.char_length(word), F.lit(63)).cast("bigint"), 51)
-        return common.bitwiseOR(short).bitwiseOR(F.shiftrightunsigned(own, 13))
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
+def _lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(values))
 
 
 def _least_common(a: str, b: str, similarity: int) -> Column:
@@ -64,10 +83,30 @@ def _can_match(similarity: int) -> Column:
     return longest >= _least_common("n", "n_a", similarity)
 
 
+def _parities(numbers: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
+    """For each line 256 bits, each the parity of the number of its words that hash to it."""
+    places = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)
+    bits = np.uint64(1) << (places & np.uint64(63))
+    out = []
+    for part in range(4):
+        own = np.concatenate((np.where(places >> np.uint64(6) == part, bits, np.uint64(0)), np.zeros(1, np.uint64)))
+        parity = np.bitwise_xor.reduceat(own, firsts[:-1]) if len(firsts) > 1 else own[:0]
+        out.append(np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64))
+    return out
+
+
 def _similar(pairs: DataFrame, words: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of lines that are similar by all their words."""
-    other = words.select(F.col("doc").alias("doc_a"), F.col("no").alias("no_a"), F.col("words").alias("words_a"))
-    both = pairs.join(words, ["doc", "no"]).join(other, ["doc_a", "no_a"])
+    """The pairs of lines that are similar by all their words.
+
+    Two lines differ in at least as many words as their parities in bits, which
+    already tells most pairs apart.
+    """
+    other = words.select(*(F.col(c).alias(f"{c}_a") for c in words.columns))
+    short, short_other = words.drop("words"), other.drop("words_a")
+    bits = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"p{i}_a"))) for i in range(4))
+    allowed = F.col("n") + F.col("n_a") - 2 * _least_common("n", "n_a", similarity)
+    near = pairs.join(short, ["doc", "no"]).join(short_other, ["doc_a", "no_a"]).where(bits <= allowed).select(*pairs.columns)
+    both = near.join(words.select("doc", "no", "words"), ["doc", "no"]).join(other.select("doc_a", "no_a", "words_a"), ["doc_a", "no_a"])
     common = F.size(F.array_intersect("words", "words_a"))
     return both.where(100 * common >= similarity * (F.size("words") + F.size("words_a") - common)).select("doc", "no")
 
@@ -75,14 +114,21 @@ def _similar(pairs: DataFrame, words: DataFrame, similarity: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc`` and ``repeats``, the numbers of all lines to remove, for each document that has any."""
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("text IS NOT NULL AND doc IS NOT NULL")
-    classes = _frequency_classes(texts)
+    classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    own = [F.xxhash64(F.lower("line")).alias("key"), F.hash(F.lower("line")).alias("check")]
+    own = [F.xxhash64("line").alias("key"), F.hash("line").alias("check")]
+
+    def rare_words(column: pa.Array) -> list:
+        numbers, firsts = _numbered(column, classes.value)
+        sizes = np.diff(firsts)
+        rare = np.where(sizes >= least_words, sizes + (-similarity * sizes) // 100 + 1, 0)
+        begins = np.concatenate(([0], np.cumsum(rare)))
+        places = np.repeat(firsts[:-1] - begins[:-1], rare) + np.arange(begins[-1])
+        return [sizes.astype(np.int32), _lists(numbers[places], begins)]
 
     # Equal lines as one row, with the place of the first.
-    numbered = lines.select("doc", "no", *own, _numbered("line", classes).alias("words"))
-    first_words = F.expr(f"slice(words, 1, size(words) - ceil(size(words) * {similarity} / 100) + 1)")
-    numbered = numbered.where(F.size("words") >= least_words).select("key", "check", "doc", "no", F.size("words").alias("n"), first_words.alias("rare"))
+    numbered = with_columns(lines.select("*", *own), "line", "n int, rare array<bigint>", rare_words, ["key", "check", "doc", "no"])
+    numbered = numbered.where(F.col("n") >= least_words)
     distinct = numbered.groupBy("key", "check").agg(F.min(F.struct("doc", "no")).alias("first"), F.first("n").alias("n"), F.first("rare").alias("rare"))
     distinct = distinct.select("key", "check", "first.doc", "first.no", "n", "rare")
 
@@ -93,7 +139,13 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     shared = held.select("*", earliest, F.count("*").over(same_word).alias("holders")).where("holders > 1").drop("holders")
     shared = written(shared)
     involved = lines.join(shared.select("doc", "no").distinct(), ["doc", "no"])
-    words = written(involved.select("doc", "no", _numbered("line", classes).alias("words")))
+
+    def all_words(column: pa.Array) -> list:
+        numbers, firsts = _numbered(column, classes.value)
+        return [_lists(numbers, firsts), np.diff(firsts).astype(np.int32), *_parities(numbers, firsts)]
+
+    added = "words array<bigint>, n int, p0 bigint, p1 bigint, p2 bigint, p3 bigint"
+    words = written(with_columns(involved, "line", added, all_words, ["doc", "no"]))
 
     # Most repeats already match the earliest line; only the others are compared with all earlier lines.
     near = shared.select("doc", "no", "n", "place", *(F.col(f"earliest.{c}").alias(f"{c}_a") for c in ("doc", "no", "n", "place")))
@@ -119,7 +171,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     A line goes if the share of common words, among the different words of it
     and an earlier line, is ``similarity`` hundredths or more. Earlier means a
     smaller key, or further up in the same document; it does not matter whether
-    that line was itself removed. Letters compare without case. Lines of fewer
+    that line was itself removed. A-Z compare as a-z. Lines of fewer
     than ``least_words`` different words stay. Null texts stay null. Rows with
     a null key stay as they are; rows that repeat a key lose the same lines. A
     column ``lines_removed`` of ``docs`` is replaced.
