@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_stats.llm import chat_format, decontamination, language_id, line_dedup, near_duplicates, sentencepiece_codec, token_files, toxicity
+from cohort_stats.llm import (
+    chat_format,
+    decontamination,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    repeated_passages,
+    sentencepiece_codec,
+    token_files,
+    toxicity,
+)
 from cohort_stats.session import fresh_path
 
 
@@ -78,3 +88,10 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.without_repeated_passages(docs, keep=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
