@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_stats.session import shared_root
-
-
-def written(frame: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in the cluster's shared checkpoint folder."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+from cohort_stats.llm.storage import written
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ ORDER = 4
 UNKNOWN = "und"
 #: Labelled documents per language, about: so many to count n-grams in, and as many again to calibrate on.
 SAMPLE_ROWS = 400
+#: Languages to learn at most, the most frequent ones.
+MOST_LANGUAGES = 500
 #: Absolute discount of the Kneser-Ney estimate.
 DISCOUNT = 0.75
 #: A rejected text lies this many times further from its language's mean than the strangest calibration document.
@@ -170,7 +172,8 @@ class LanguageModels:
 def _sampled(docs: DataFrame, key: str, label: str, rows: int) -> DataFrame:
     """About ``rows`` documents of each language, chosen by a hash of their key."""
     labelled = docs.where(F.col(label).isNotNull())
-    shares = labelled.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("__share"))
+    shares = labelled.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("__share"), F.count("*").alias("__n"))
+    shares = F.broadcast(shares.orderBy(F.desc("__n"), label).limit(MOST_LANGUAGES).drop("__n"))
     chance = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_003)) / 1_000_003.0
     return labelled.withColumn("__chance", chance).join(shares, label).where("__chance < __share")
 

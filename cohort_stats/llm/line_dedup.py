@@ -4,7 +4,7 @@ An exact set-similarity join over the words of lines. Words are numbered so
 that rare ones come first. Two lines as similar as asked share a word among the
 first few of each, so only lines that share such a word are compared, and only
 if their lengths and the word's places allow the similarity. Equal lines count
-once in all of this. Words are counted and numbered in arrays; grouping, joins
+once in all of this. Words are compared by 32-bit hashes. They are counted and numbered in arrays; grouping, joins
 and the final comparison are DataFrame operations.
 """
 
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_stats.llm.components import written
 from cohort_stats.llm.shingles import IN_WORD
+from cohort_stats.llm.storage import written
 from cohort_stats.llm.text_arrays import blocks, hash_spans, lower_ascii, text_bytes, with_columns, word_spans
 
 SIMILARITY = 80
@@ -55,7 +55,8 @@ def _frequency_classes(texts: DataFrame) -> np.ndarray:
 def _numbered(lines: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different words of each line as numbers, rare words first, and each line's first word.
 
-    Among words of like frequency long ones come first, which are rarer as a rule.
+    Among words of like frequency long ones come first, which are rarer as a
+    rule. The lowest 32 bits are a hash of the word alone.
     """
     hashes, lengths, firsts = _hashed_words(lines)
     common = classes[(hashes % np.uint64(GROUPS)).astype(np.int64)].astype(np.int64) << 56
@@ -118,34 +119,25 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
     own = [F.xxhash64("line").alias("key"), F.hash("line").alias("check")]
 
-    def rare_words(column: pa.Array) -> list:
+    def numbered(column: pa.Array) -> list:
         numbers, firsts = _numbered(column, classes.value)
-        sizes = np.diff(firsts)
-        rare = np.where(sizes >= least_words, sizes + (-similarity * sizes) // 100 + 1, 0)
-        begins = np.concatenate(([0], np.cumsum(rare)))
-        places = np.repeat(firsts[:-1] - begins[:-1], rare) + np.arange(begins[-1])
-        return [sizes.astype(np.int32), _lists(numbers[places], begins)]
+        return [np.diff(firsts).astype(np.int32), _lists(numbers.astype(np.int32), firsts), *_parities(numbers, firsts)]
 
     # Equal lines as one row, with the place of the first.
-    numbered = with_columns(lines.select("*", *own), "line", "n int, rare array<bigint>", rare_words, ["key", "check", "doc", "no"])
-    numbered = numbered.where(F.col("n") >= least_words)
-    distinct = numbered.groupBy("key", "check").agg(F.min(F.struct("doc", "no")).alias("first"), F.first("n").alias("n"), F.first("rare").alias("rare"))
-    distinct = distinct.select("key", "check", "first.doc", "first.no", "n", "rare")
+    added = "n int, words array<int>, p0 bigint, p1 bigint, p2 bigint, p3 bigint"
+    found = with_columns(lines.select("*", *own), "line", added, numbered, ["key", "check", "doc", "no"]).where(F.col("n") >= least_words)
+    told = ["n", "words", "p0", "p1", "p2", "p3"]
+    distinct = found.groupBy("key", "check").agg(F.min(F.struct("doc", "no")).alias("first"), *(F.first(c).alias(c) for c in told))
+    distinct = written(distinct.select("key", "check", "first.doc", "first.no", *told))
+    words = distinct.drop("key", "check")
 
     # The rare words that several different lines share, each with the earliest of these lines.
-    held = distinct.select("doc", "no", "n", F.posexplode("rare").alias("place", "word"))
+    rare = F.expr(f"slice(words, 1, n - ceil(n * {similarity} / 100) + 1)")
+    held = distinct.select("doc", "no", "n", F.posexplode(rare).alias("place", "word"))
     same_word = Window.partitionBy("word")
     earliest = F.min(F.struct("doc", "no", "n", "place")).over(same_word).alias("earliest")
     shared = held.select("*", earliest, F.count("*").over(same_word).alias("holders")).where("holders > 1").drop("holders")
     shared = written(shared)
-    involved = lines.join(shared.select("doc", "no").distinct(), ["doc", "no"])
-
-    def all_words(column: pa.Array) -> list:
-        numbers, firsts = _numbered(column, classes.value)
-        return [_lists(numbers, firsts), np.diff(firsts).astype(np.int32), *_parities(numbers, firsts)]
-
-    added = "words array<bigint>, n int, p0 bigint, p1 bigint, p2 bigint, p3 bigint"
-    words = written(with_columns(involved, "line", added, all_words, ["doc", "no"]))
 
     # Most repeats already match the earliest line; only the others are compared with all earlier lines.
     near = shared.select("doc", "no", "n", "place", *(F.col(f"earliest.{c}").alias(f"{c}_a") for c in ("doc", "no", "n", "place")))

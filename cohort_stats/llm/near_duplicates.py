@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_stats.llm.components import connected_components, written
+from cohort_stats.llm.components import connected_components
 from cohort_stats.llm.shingles import shingle_sets
+from cohort_stats.llm.storage import written
 from cohort_stats.llm.text_arrays import blocks, with_columns
 
 SHINGLE_WORDS = 5

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_stats.llm.components import written
+from cohort_stats.llm.storage import written
 from cohort_stats.llm.text_arrays import blocks, hash_spans, machine_words, text_bytes, with_columns
 
 LENGTH = 400
