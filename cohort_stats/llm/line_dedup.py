@@ -79,35 +79,27 @@ def _least_common(a: str, b: str, similarity: int) -> Column:
 
 
 def _can_match(similarity: int) -> Column:
-    """Whether two lines can be similar whose first common word has these places."""
+    """Whether two lines can be similar whose first common word has these places.
+
+    Two lines differ in at least as many words as their parities in bits.
+    """
+    least = _least_common("n", "n_a", similarity)
     longest = 1 + F.least(F.col("n") - F.col("place"), F.col("n_a") - F.col("place_a"))
-    return longest >= _least_common("n", "n_a", similarity)
-
-
-def _parities(numbers: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-    """For each line 256 bits, each the parity of the number of its words that hash to it."""
-    places = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)
-    bits = np.uint64(1) << (places & np.uint64(63))
-    out = []
-    for part in range(4):
-        own = np.concatenate((np.where(places >> np.uint64(6) == part, bits, np.uint64(0)), np.zeros(1, np.uint64)))
-        parity = np.bitwise_xor.reduceat(own, firsts[:-1]) if len(firsts) > 1 else own[:0]
-        out.append(np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64))
-    return out
+    return (longest >= least) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_a"))) <= F.col("n") + F.col("n_a") - 2 * least)
 
 
-def _similar(pairs: DataFrame, words: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of lines that are similar by all their words.
+def _parities(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each line 64 bits, each the parity of the number of its words that hash to it."""
+    places = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
+    bits = np.append(np.uint64(1) << places, np.uint64(0))
+    parity = np.bitwise_xor.reduceat(bits, firsts[:-1]) if len(firsts) > 1 else bits[:0]
+    return np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64)
 
-    Two lines differ in at least as many words as their parities in bits, which
-    already tells most pairs apart.
-    """
-    other = words.select(*(F.col(c).alias(f"{c}_a") for c in words.columns))
-    short, short_other = words.drop("words"), other.drop("words_a")
-    bits = sum(F.bit_count(F.col(f"p{i}").bitwiseXOR(F.col(f"p{i}_a"))) for i in range(4))
-    allowed = F.col("n") + F.col("n_a") - 2 * _least_common("n", "n_a", similarity)
-    near = pairs.join(short, ["doc", "no"]).join(short_other, ["doc_a", "no_a"]).where(bits <= allowed).select(*pairs.columns)
-    both = near.join(words.select("doc", "no", "words"), ["doc", "no"]).join(other.select("doc_a", "no_a", "words_a"), ["doc_a", "no_a"])
+
+def _similar(pairs: DataFrame, words: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of lines that are similar by all their words."""
+    own = words.select("doc", "no", "words")
+    both = pairs.join(own, ["doc", "no"]).join(own.toDF("doc_a", "no_a", "words_a"), ["doc_a", "no_a"])
     common = F.size(F.array_intersect("words", "words_a"))
     return both.where(100 * common >= similarity * (F.size("words") + F.size("words_a") - common)).select("doc", "no")
 
@@ -121,31 +113,32 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
 
     def numbered(column: pa.Array) -> list:
         numbers, firsts = _numbered(column, classes.value)
-        return [np.diff(firsts).astype(np.int32), _lists(numbers.astype(np.int32), firsts), *_parities(numbers, firsts)]
+        return [np.diff(firsts).astype(np.int32), _lists(numbers.astype(np.int32), firsts), _parities(numbers, firsts)]
 
     # Equal lines as one row, with the place of the first.
-    added = "n int, words array<int>, p0 bigint, p1 bigint, p2 bigint, p3 bigint"
+    added = "n int, words array<int>, parity bigint"
     found = with_columns(lines.select("*", *own), "line", added, numbered, ["key", "check", "doc", "no"]).where(F.col("n") >= least_words)
-    told = ["n", "words", "p0", "p1", "p2", "p3"]
+    told = ["n", "words", "parity"]
     distinct = found.groupBy("key", "check").agg(F.min(F.struct("doc", "no")).alias("first"), *(F.first(c).alias(c) for c in told))
     distinct = written(distinct.select("key", "check", "first.doc", "first.no", *told))
     words = distinct.drop("key", "check")
 
     # The rare words that several different lines share, each with the earliest of these lines.
     rare = F.expr(f"slice(words, 1, n - ceil(n * {similarity} / 100) + 1)")
-    held = distinct.select("doc", "no", "n", F.posexplode(rare).alias("place", "word"))
+    held = distinct.select("doc", "no", "n", "parity", F.posexplode(rare).alias("place", "word"))
     same_word = Window.partitionBy("word")
-    earliest = F.min(F.struct("doc", "no", "n", "place")).over(same_word).alias("earliest")
+    earliest = F.min(F.struct("doc", "no", "n", "parity", "place")).over(same_word).alias("earliest")
     shared = held.select("*", earliest, F.count("*").over(same_word).alias("holders")).where("holders > 1").drop("holders")
     shared = written(shared)
 
     # Most repeats already match the earliest line; only the others are compared with all earlier lines.
-    near = shared.select("doc", "no", "n", "place", *(F.col(f"earliest.{c}").alias(f"{c}_a") for c in ("doc", "no", "n", "place")))
+    seen = ["doc", "no", "n", "parity", "place"]
+    near = shared.select(*seen, *(F.col(f"earliest.{c}").alias(f"{c}_a") for c in seen))
     later = F.struct("doc", "no") > F.struct("doc_a", "no_a")
     ends = ["doc", "no", "doc_a", "no_a"]
     matched = written(_similar(near.where(later & _can_match(similarity)).select(*ends).distinct(), words, similarity).distinct())
     left = shared.drop("earliest").join(matched, ["doc", "no"], "left_anti")
-    holders = shared.select("word", *(F.col(c).alias(f"{c}_a") for c in ("doc", "no", "n", "place")))
+    holders = shared.select("word", *(F.col(c).alias(f"{c}_a") for c in seen))
     pairs = left.join(holders, "word").where(later & _can_match(similarity)).select(*ends).distinct()
     matched = matched.union(_similar(pairs, words, similarity)).distinct().withColumn("matched", F.lit(True))
 
