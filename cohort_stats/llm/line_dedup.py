@@ -98,10 +98,12 @@ def _parities(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 def _similar(pairs: DataFrame, words: DataFrame, similarity: int) -> DataFrame:
     """The pairs of lines that are similar by all their words."""
+    # Both joins read the words in the same order, so Spark deals them out once.
     own = words.select("doc", "no", "words")
-    both = pairs.join(own, ["doc", "no"]).join(own.toDF("doc_a", "no_a", "words_a"), ["doc_a", "no_a"])
-    common = F.size(F.array_intersect("words", "words_a"))
-    return both.where(100 * common >= similarity * (F.size("words") + F.size("words_a") - common)).select("doc", "no")
+    at = lambda side, suffix: (F.col(f"{side}.doc") == F.col(f"pair.doc{suffix}")) & (F.col(f"{side}.no") == F.col(f"pair.no{suffix}"))
+    both = pairs.alias("pair").join(own.alias("b"), at("b", "")).join(own.alias("a"), at("a", "_a"))
+    common, total = F.size(F.array_intersect("a.words", "b.words")), F.size("a.words") + F.size("b.words")
+    return both.where(100 * common >= similarity * (total - common)).select("pair.doc", "pair.no")
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
