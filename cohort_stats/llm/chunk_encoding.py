@@ -16,7 +16,7 @@ import pyarrow as pa
 from cohort_stats.llm.text_arrays import hash_spans, text_bytes
 
 #: Chunks remembered at a time, at about 40 bytes each.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 #: White space of ASCII.
 SPACES = b" \t\n\v\f\r"

@@ -22,7 +22,7 @@ from cohort_stats.llm.text_arrays import hash_spans, lower_ascii, text_bytes, wi
 
 WINDOW_WORDS = 13
 #: Text bytes of one index.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 #: Text bytes of the items that are sent to the tasks at a time. More items take further passes over the documents.
 ITEM_BYTES = 4_000_000
 
