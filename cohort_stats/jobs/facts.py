@@ -94,10 +94,11 @@ SELECT CAST(i AS VARCHAR) AS key, CAST(i AS BIGINT) AS id, CAST(100000 + i AS IN
 FROM range((SELECT least(count(*), 10000000) FROM salary)) AS t(i)
 """
 
-# Defaults of the keyed selections: a bound and a passport/month pair from the range records.
-DEFAULT_LO = 500
-DEFAULT_PASSPORT = 100050
-DEFAULT_MONTH = 5000
+# Defaults of the keyed selections: a bound shortly above the first fact keys, which start at 2^40,
+# and one month of one person.
+DEFAULT_LO = (1 << 40) + 5_000
+DEFAULT_PASSPORT = 100_000_000
+DEFAULT_MONTH = 1
 
 
 def people_fact_join(

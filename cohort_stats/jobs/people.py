@@ -171,7 +171,7 @@ def people_date_validation(
         F.when(ops.is_quarantined(F.col("status")), F.lit("quarantine")).otherwise(F.lit("clean")),
     )
     classified.write.mode("errorifexists").partitionBy("output").parquet(out)
-    return spark.read.parquet(out).select("passport", "birth_date", "status", "birth_year")
+    return spark.read.schema(classified.schema).parquet(out).select("passport", "birth_date", "status", "birth_year")
 
 
 def quarantined_people(spark: SparkSession, validation_path: str) -> DataFrame:

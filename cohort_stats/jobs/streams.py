@@ -27,13 +27,13 @@ def age_band_report_stream(
     as_of_year: int | None = None,
     work_path: str | None = None,
     max_files_per_trigger: int | None = None,
-    method: str = "incremental",
+    method: str = "recompute",
 ) -> DataFrame:
     """The report kept current while salary and trips facts stream in.
 
-    ``method`` chooses between per-batch work in proportion to the people a
-    batch touches (``incremental``) and a JVM-only recompute from all
-    per-person totals after each batch (``recompute``).
+    ``method`` chooses between a recompute from all per-person totals after
+    each batch, within the JVM (``recompute``), and per-batch work in
+    proportion to the people a batch touches (``incremental``).
     """
     work = work_path or fresh_path(spark, "report-stream")
     streams = {

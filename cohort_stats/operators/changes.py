@@ -17,11 +17,11 @@ RECORD = ["passport_number", "month", "amount"]
 KEY = ["metric", "id"]
 
 
-def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY, counted: bool = True) -> DataFrame:
     """One row per key: the change with the highest ``seq``, and ``changes``.
 
     ``changes`` counts distinct ``seq`` values, so repeated deliveries count
-    once. Each field is taken with its own ``max_by`` over ``seq``: rows
+    once; that takes another shuffle, which ``counted=False`` saves. Each field is taken with its own ``max_by`` over ``seq``: rows
     sharing a key's highest ``seq`` are identical copies, so the fields
     always come from one change, and primitive buffers keep the aggregation
     hash-based with a map-side combine, so a key changed very often still
@@ -32,7 +32,7 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     return changes.groupBy(*keys).agg(
         *[F.max_by(c, "seq").alias(c) for c in payload],
         F.max("seq").alias("seq"),
-        F.count_distinct("seq").alias("changes"),
+        *([F.count_distinct("seq").alias("changes")] if counted else []),
     )
 
 
@@ -58,7 +58,7 @@ def upsert(
     if latest is None:
         if changes is None:
             raise ValueError("pass the changes or their latest_changes")
-        latest = latest_changes(changes.select(*keys, *record, "seq"), keys)
+        latest = latest_changes(changes.select(*keys, *record, "seq"), keys, counted=False)
     latest = latest.select(*keys, *record)
     unchanged = base.select(*keys, *record).join(latest.select(*keys), keys, "left_anti")
     return unchanged.unionByName(latest)

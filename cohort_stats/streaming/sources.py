@@ -10,18 +10,17 @@ def parquet_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    file_glob: str | None = None,
+    table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows of the Parquet files arriving in ``folder``, oldest files first.
 
-    ``file_glob`` keeps only files whose names match (for example one table
-    of a folder holding several); ``max_files_per_trigger`` bounds the size
-    of a micro-batch.
+    ``table`` names one table of a folder that holds several: a single file
+    or a folder of part files. ``max_files_per_trigger`` bounds the size of a
+    micro-batch.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", False)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Streams refuse the plain path of a single file, but take a pattern that matches it.
+    return reader.parquet(f"{folder}/{table[:-1]}[{table[-1]}]" if table else folder)
