@@ -12,6 +12,9 @@ looked at more closely:
 3. Where the same core stands in different surroundings, as at the ends of a
    shared passage, the strings are compared one by one.
 
+Counts are combined before they are dealt out and joined back, so a passage that
+very many documents share is no burden to a single task.
+
 Equality of strings is all that removal needs, so their order in the corpus is
 never computed: hashes take the place of suffix ranks.
 """
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_stats.llm.storage import written
@@ -132,16 +135,20 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     ids = [F.xxhash64(key, text).alias("id_a"), F.hash(text).alias("id_b")]
     kept = [c for c in (keep or docs.columns) if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
     texts = docs.select(*ids, F.col(text).alias("text"))
-    same_core, same_around = Window.partitionBy("core"), Window.partitionBy("core", "around")
     place = F.struct(*_ID, "start")
-    parsed = _parsed(texts, length).select("*", F.count("*").over(same_around).alias("same"), (F.min(place).over(same_around) == place).alias("chosen"))
-    parsed = parsed.select("*", F.count("*").over(same_core).alias("all")).where("all > 1")
-    repeated = written(parsed.select(*_ID, "start", "count", "same", (F.col("chosen") & (F.col("all") > F.col("same"))).alias("open")))
+    parsed = written(_parsed(texts, length))
+    cores = parsed.groupBy("core").agg(F.count("*").alias("all")).where("all > 1")
+    parsed = written(parsed.join(cores, "core"))
+    kinds = parsed.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(place).alias("chosen"))
+    is_open = (place == F.col("chosen")) & (F.col("all") > F.col("same"))
+    repeated = parsed.join(kinds, ["core", "around"]).where((F.col("same") > 1) | is_open)
+    repeated = written(repeated.select(*_ID, "start", "count", "same", is_open.alias("open")))
 
     # One phrase of each kind is compared string by string with those of the same core.
     opened = repeated.where("open").groupBy(*_ID).agg(F.collect_list(F.struct("start", "count", (F.col("same") == 1).alias("single"))).alias("open"))
-    strings = _strings(texts.join(opened, _ID), length)
-    again = strings.select("*", F.count("*").over(Window.partitionBy("string")).alias("n")).where("n > 1 AND single")
+    strings = written(_strings(texts.join(opened, _ID), length))
+    shared = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    again = strings.where("single").join(shared, "string")
     starts = repeated.where("same > 1").select(*_ID, "start", "count").union(again.select(*_ID, "start", F.lit(1).alias("count")))
     found = starts.groupBy(*_ID).agg(F.collect_list(F.struct("start", "count")).alias("starts"))
 
