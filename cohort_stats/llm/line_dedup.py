@@ -4,8 +4,9 @@ An exact set-similarity join over the words of lines. Words are numbered so
 that rare ones come first. Two lines as similar as asked share a word among the
 first few of each, so only lines that share such a word are compared, and only
 if their lengths and the word's places allow the similarity. Equal lines count
-once in all of this. Words are compared by 32-bit hashes. They are counted and numbered in arrays; grouping, joins
-and the final comparison are DataFrame operations.
+once in all of this. Words are compared by 32-bit hashes. They are counted and
+numbered in arrays; grouping, joins and the final comparison are DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_stats.llm.shingles import IN_WORD
@@ -128,9 +129,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     # The rare words that several different lines share, each with the earliest of these lines.
     rare = F.expr(f"slice(words, 1, n - ceil(n * {similarity} / 100) + 1)")
     held = distinct.select("doc", "no", "n", "parity", F.posexplode(rare).alias("place", "word"))
-    same_word = Window.partitionBy("word")
-    earliest = F.min(F.struct("doc", "no", "n", "parity", "place")).over(same_word).alias("earliest")
-    shared = held.select("*", earliest, F.count("*").over(same_word).alias("holders")).where("holders > 1").drop("holders")
+    first = F.min(F.struct("doc", "no", "n", "parity", "place")).alias("earliest")
+    shared = held.join(held.groupBy("word").agg(first, F.count("*").alias("holders")).where("holders > 1").drop("holders"), "word")
     shared = written(shared)
 
     # Most repeats already match the earliest line; only the others are compared with all earlier lines.
