@@ -130,12 +130,15 @@ def with_columns(
     taken = {name.lower() for name in new.names}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
     fields = [docs.schema[c] for c in kept]
+    # A text that is kept anyway is handed to Python once.
+    own = text if text in kept and docs.schema[text].dataType == T.StringType() else "__text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "__text", limit):
-            found = compute(block.column("__text"), *(block.column(f"__{c}") for c in reads))
+        for block in blocks(batches, own, limit):
+            found = compute(block.column(own), *(block.column(f"__{c}") for c in reads))
             columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in found]
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in kept), *columns], [*kept, *new.names])
 
-    frame = docs.select(*(docs[c] for c in kept), docs[text].cast("string").alias("__text"), *(docs[c].alias(f"__{c}") for c in reads))
+    texts = [] if own == text else [docs[text].cast("string").alias(own)]
+    frame = docs.select(*(docs[c] for c in kept), *texts, *(docs[c].alias(f"__{c}") for c in reads))
     return frame.mapInArrow(run, T.StructType([*fields, *new.fields]))
