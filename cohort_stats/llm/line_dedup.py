@@ -27,6 +27,8 @@ SIMILARITY = 80
 LEAST_WORDS = 5
 #: Groups of words whose frequencies are counted.
 GROUPS = 1 << 18
+#: Words of a line by which it is first compared with the earliest line alone.
+RAREST = 3
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,13 +82,16 @@ def _least_common(a: str, b: str, similarity: int) -> Column:
 
 
 def _can_match(similarity: int) -> Column:
-    """Whether two lines can be similar whose first common word has these places.
+    """Whether a later line can be similar to an earlier one (``_a``) whose first common word this is.
 
-    Two lines differ in at least as many words as their parities in bits.
+    ``reach`` counts the words from that one on. Two lines differ in at least as
+    many words as their parities in bits. A later line with negative reach is
+    not compared.
     """
     least = _least_common("n", "n_a", similarity)
-    longest = 1 + F.least(F.col("n") - F.col("place"), F.col("n_a") - F.col("place_a"))
-    return (longest >= least) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_a"))) <= F.col("n") + F.col("n_a") - 2 * least)
+    longest = F.least(F.col("reach"), F.abs("reach_a"))
+    later = F.struct("doc", "no") > F.struct("doc_a", "no_a")
+    return later & (longest >= least) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_a"))) <= F.col("n") + F.col("n_a") - 2 * least)
 
 
 def _parities(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -126,22 +131,24 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     distinct = written(distinct.select("key", "check", "first.doc", "first.no", *told))
     words = distinct.drop("key", "check")
 
-    # The rare words that several different lines share, each with the earliest of these lines.
-    rare = F.expr(f"slice(words, 1, n - ceil(n * {similarity} / 100) + 1)")
-    held = distinct.select("doc", "no", "n", "parity", F.posexplode(rare).alias("place", "word"))
-    first = F.min(F.struct("doc", "no", "n", "parity", "place")).alias("earliest")
-    shared = held.join(held.groupBy("word").agg(first, F.count("*").alias("holders")).where("holders > 1").drop("holders"), "word")
-    shared = written(shared)
-
-    # Most repeats already match the earliest line; only the others are compared with all earlier lines.
-    seen = ["doc", "no", "n", "parity", "place"]
-    near = shared.select(*seen, *(F.col(f"earliest.{c}").alias(f"{c}_a") for c in seen))
-    later = F.struct("doc", "no") > F.struct("doc_a", "no_a")
-    ends = ["doc", "no", "doc_a", "no_a"]
-    matched = written(_similar(near.where(later & _can_match(similarity)).select(*ends).distinct(), words, similarity).distinct())
-    left = shared.drop("earliest").join(matched, ["doc", "no"], "left_anti")
-    holders = shared.select("word", *(F.col(c).alias(f"{c}_a") for c in seen))
-    pairs = left.join(holders, "word").where(later & _can_match(similarity)).select(*ends).distinct()
+    # Large groups of similar lines share one of their rarest words with the earliest of the group.
+    seen, ends = ["doc", "no", "n", "parity", "reach"], ["doc", "no", "doc_a", "no_a"]
+    rare = F.expr(f"slice(words, 1, n - ceil(n * {similarity} / 100) + 1)").alias("rare")
+    prefixes = distinct.select("doc", "no", "n", "parity", rare)
+    reach = (F.col("n") - F.col("place")).alias("reach")
+    rarest = prefixes.select("*", F.posexplode(F.slice("rare", 1, RAREST)).alias("place", "word")).select("doc", "no", "n", "parity", reach, "word")
+    earliest = rarest.groupBy("word").agg(F.min(F.struct(*seen)).alias("a"), F.count("*").alias("holders")).where("holders > 1")
+    near = rarest.join(earliest.select("word", *(F.col(f"a.{c}").alias(f"{c}_a") for c in seen)), "word")
+    near = written(near.where(_can_match(similarity)).select(*ends).distinct())
+    matched = written(_similar(near, words, similarity).distinct())
+
+    # The others are compared with all earlier lines that share any word of the prefix. Both sides
+    # of the join have the same columns, so Spark deals them out once.
+    flagged = prefixes.join(matched.withColumn("matched", F.lit(True)), ["doc", "no"], "left")
+    held = flagged.select("*", F.posexplode("rare").alias("place", "word"))
+    held = held.select("doc", "no", "n", "parity", F.when(F.col("matched"), -reach).otherwise(reach).alias("reach"), "word")
+    holders = held.select("word", *(F.col(c).alias(f"{c}_a") for c in seen))
+    pairs = written(held.join(holders, "word").where(_can_match(similarity)).select(*ends).distinct())
     matched = matched.union(_similar(pairs, words, similarity)).distinct().withColumn("matched", F.lit(True))
 
     # Every line equal to a removed one goes, and every line equal to an earlier one.
