@@ -23,9 +23,11 @@ def written(frame: DataFrame) -> DataFrame:
 
     The table survives the loss of executors and goes when the program ends.
     Shuffle files of finished steps stay on the executors until the driver's
-    JVM collects its garbage, so that is asked for here.
+    JVM collects its garbage, so that is asked for here: afterwards, and once
+    more before the next step, as events of the last one may still hold plans.
     """
     spark = frame.sparkSession
+    spark._jvm.System.gc()
     path = fresh_path(spark, "intermediate")
     frame.write.parquet(path)
     atexit.register(_remove, spark, path)
