@@ -32,6 +32,29 @@ AGE_BAND_REPORT_CONTIGUOUS_SQL = sql_parts.report_sql(bands=sql_parts.CONTIGUOUS
 # The report when impossible calendar days make a birth date unknown.
 AGE_BAND_REPORT_NULL_DATES_SQL = sql_parts.report_sql(year_expr=sql_parts.STRICT_YEAR)
 
+# The report for each month of the facts; month 0 takes all facts of months outside 1 to 12.
+AGE_BAND_REPORT_BY_MONTH_SQL = f"""
+WITH facts AS (
+  SELECT metric, passport_number, amount, CASE WHEN month BETWEEN 1 AND 12 THEN month ELSE 0 END AS month
+  FROM ({sql_parts.BOTH_FACTS})
+),
+bands AS ({sql_parts.COMPAT_BANDS}),
+members AS (
+  SELECT DISTINCT y.passport, b.band_order
+  FROM (SELECT passport, {{as_of_year}} - {sql_parts.LENIENT_YEAR} AS age FROM citizens) y
+  JOIN bands b ON {sql_parts.IN_BAND}
+),
+means AS (SELECT metric, month, passport_number, avg(amount) AS m FROM facts GROUP BY ALL),
+vals AS (
+  SELECT metric, month, band_order, avg(m) AS v
+  FROM members JOIN means ON passport = passport_number GROUP BY ALL
+)
+SELECT t.metric, CAST(r.month AS INTEGER) AS month, CAST(b.band_order AS INTEGER) AS band_order, b.band,
+       CAST(coalesce(v.v, 0.0) AS DOUBLE) AS avg_value
+FROM (VALUES ('salary'), ('trips')) AS t(metric) CROSS JOIN range(13) AS r(month) CROSS JOIN bands b
+LEFT JOIN vals v ON v.metric = t.metric AND v.month = r.month AND v.band_order = b.band_order
+"""
+
 # The salary half of the report.
 SALARY_BY_AGE_BAND_SQL = sql_parts.report_sql(
     facts="SELECT 'salary' AS metric, * FROM salary", metrics="('salary')"
@@ -197,6 +220,14 @@ def age_band_report(
     return plans.band_report(people, facts, resolve_year(as_of_year), COMPAT, LENIENT)
 
 
+def age_band_report_by_month(
+    spark: SparkSession, data_dir: str, as_of_year: int | None = None
+) -> DataFrame:
+    """The report for each month of the facts, to show how the means move through the year."""
+    facts = tables.metric_facts(spark, data_dir, "salary", "trips")
+    return plans.band_report_by_month(tables.people(spark, data_dir), facts, resolve_year(as_of_year))
+
+
 def salary_by_age_band(spark: SparkSession, data_dir: str, as_of_year: int | None = None) -> DataFrame:
     """The salary half of the report: three rows, one per compat band."""
     people = tables.people(spark, data_dir)

@@ -63,12 +63,16 @@ def person_band_flags(
     )
 
 
-def person_fact_totals(tagged: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def person_fact_totals(
+    tagged: DataFrame, metrics: Sequence[str], by: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per passport (BIGINT) with fact count and sums for each metric.
 
     ``tagged`` holds ``metric, passport_number, amount``; metrics are matched
-    by name and numbered in the given order.
+    by name and numbered in the given order. ``by`` names further columns to
+    total apart, such as the month.
     """
+    by = by or {}
     aggs: list[Column] = []
     for i, m in enumerate(metrics):
         is_m = F.col("metric") == F.lit(m)
@@ -79,9 +83,12 @@ def person_fact_totals(tagged: DataFrame, metrics: Sequence[str]) -> DataFrame:
         ]
     return (
         tagged.select(
-            "metric", F.col("passport_number").cast("long").alias("passport"), "amount"
+            "metric",
+            F.col("passport_number").cast("long").alias("passport"),
+            "amount",
+            *[value.alias(name) for name, value in by.items()],
         )
-        .groupBy("passport")
+        .groupBy("passport", *by)
         .agg(*aggs)
     )
 
@@ -97,15 +104,24 @@ def report_from_totals(
     bands: Sequence[AgeBand],
 ) -> DataFrame:
     """The report from per-person band flags and per-person fact totals."""
-    joined = flags.join(totals, "passport", "inner")
+    values = flags.join(totals, "passport", "inner").groupBy().agg(*_band_means(metrics, bands))
+    return values.select(F.inline(_report_rows(metrics, bands)))
+
+
+def _band_means(metrics: Sequence[str], bands: Sequence[AgeBand]) -> list[Column]:
+    """For every metric and band the mean of its people's means."""
     aggs = []
     for i, _ in enumerate(metrics):
         mean = _mean(i)
         for b in bands:
             member = F.col(_flag(b)) & (F.col(f"n_{i}") > 0)
             aggs.append(F.avg(F.when(member, mean)).alias(f"v_{i}_{b.order}"))
-    values = joined.groupBy().agg(*aggs)
-    rows = F.array(
+    return aggs
+
+
+def _report_rows(metrics: Sequence[str], bands: Sequence[AgeBand]) -> Column:
+    """The values of :func:`_band_means` as an array of report rows."""
+    return F.array(
         *[
             F.struct(
                 F.lit(m).alias("metric"),
@@ -117,7 +133,29 @@ def report_from_totals(
             for b in bands
         ]
     )
-    return values.select(F.inline(rows))
+
+
+def band_report_by_month(
+    people: DataFrame,
+    facts: Mapping[str, DataFrame],
+    as_of_year: int,
+    bands: str | Sequence[AgeBand] = COMPAT,
+    policy: str = LENIENT,
+) -> DataFrame:
+    """The report for each month: ``metric, month, band_order, band, avg_value``.
+
+    Facts of months outside 1 to 12, or of none, are reported together as month
+    0. A person counts in the months they have facts in. Facts are reduced to at
+    most 13 rows per person before they meet the people.
+    """
+    bands, metrics = resolve_bands(bands), list(facts)
+    month = F.when(F.col("month").between(1, 12), F.col("month")).otherwise(0).cast("int")
+    totals = person_fact_totals(tag_metrics(facts), metrics, {"month": month})
+    flags = person_band_flags(people, bands, as_of_year, policy)
+    values = flags.join(totals, "passport").groupBy("month").agg(*_band_means(metrics, bands))
+    months = people.sparkSession.range(13).select(F.col("id").cast("int").alias("month"))
+    rows = months.join(values, "month", "left").select("month", F.inline(_report_rows(metrics, bands)))
+    return rows.select("metric", "month", "band_order", "band", "avg_value")
 
 
 def band_report(

@@ -193,3 +193,19 @@ def test_lines_never_use_exponents(spark):
     lines = [r.line for r in report_as_lines(report, ["salary"], [1, 2]).orderBy("line_no").collect()]
     assert lines[0] == "under_twenty,12345678.5"
     assert "E" not in lines[1] and close(float(lines[1].split(",")[1]), 1.0e-5)
+
+
+def test_report_by_month(spark):
+    people = spark.createDataFrame(
+        [(1, "2000-1-1"), (2, "2000-1-1"), (2, "2000-1-1"), (3, None)], "passport long, birth_date string"
+    )
+    schema = "id long, passport_number int, month int, amount int"
+    salary = spark.createDataFrame(
+        [(1, 1, 1, 100), (2, 1, 1, 300), (3, 2, 1, 400), (4, 2, 12, 50), (5, 3, 1, 9), (6, 1, 13, 10), (7, 1, -1, 30)],
+        schema,
+    )
+    rows = band_report_by_month(people, {"salary": salary, "trips": spark.createDataFrame([], schema)}, 2030).collect()
+    assert len(rows) == 78
+    values = {(r.metric, r.month, r.band): r.avg_value for r in rows if r.avg_value}
+    middle = "twenty_2_fifty"
+    assert values == {("salary", 1, middle): 300.0, ("salary", 12, middle): 50.0, ("salary", 0, middle): 20.0}
