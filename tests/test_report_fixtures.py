@@ -7,6 +7,7 @@ from cohort_stats import COMPAT, CONTIGUOUS, LENIENT, STRICT, band_report
 from cohort_stats.plans.report import (
     band_person_means,
     band_population,
+    band_report_by_month,
     band_report_yearly,
 )
 from cohort_stats.plans.shapes import report_as_lines, report_as_map
