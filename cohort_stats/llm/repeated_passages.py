@@ -13,7 +13,7 @@ looked at more closely:
    shared passage, the strings are compared one by one.
 
 Counts are combined before they are dealt out and joined back, so a passage that
-very many documents share is no burden to a single task.
+very many documents share can be spread over tasks.
 
 Equality of strings is all that removal needs, so their order in the corpus is
 never computed: hashes take the place of suffix ranks.
@@ -137,9 +137,10 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     texts = docs.select(*ids, F.col(text).alias("text"))
     place = F.struct(*_ID, "start")
     parsed = written(_parsed(texts, length))
-    cores = parsed.groupBy("core").agg(F.count("*").alias("all")).where("all > 1")
+    # Counts are written before they are joined: Spark splits a skewed join only between plain inputs.
+    cores = written(parsed.groupBy("core").agg(F.count("*").alias("all")).where("all > 1"))
     parsed = written(parsed.join(cores, "core"))
-    kinds = parsed.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(place).alias("chosen"))
+    kinds = written(parsed.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(place).alias("chosen")))
     is_open = (place == F.col("chosen")) & (F.col("all") > F.col("same"))
     repeated = parsed.join(kinds, ["core", "around"]).where((F.col("same") > 1) | is_open)
     repeated = written(repeated.select(*_ID, "start", "count", "same", is_open.alias("open")))
@@ -147,7 +148,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     # One phrase of each kind is compared string by string with those of the same core.
     opened = repeated.where("open").groupBy(*_ID).agg(F.collect_list(F.struct("start", "count", (F.col("same") == 1).alias("single"))).alias("open"))
     strings = written(_strings(texts.join(opened, _ID), length))
-    shared = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1"))
     again = strings.where("single").join(shared, "string")
     starts = repeated.where("same > 1").select(*_ID, "start", "count").union(again.select(*_ID, "start", F.lit(1).alias("count")))
     found = starts.groupBy(*_ID).agg(F.collect_list(F.struct("start", "count")).alias("starts"))
