@@ -23,8 +23,8 @@ from cohort_stats.llm.storage import written
 from cohort_stats.llm.text_arrays import blocks, hash_spans, lower_ascii, text_bytes, with_columns, word_spans
 
 SIMILARITY = 80
-#: Lines of fewer different words repeat by chance and are kept.
-LEAST_WORDS = 5
+#: Different words that a line needs to be compared. Only lines without any word are kept as they are.
+LEAST_WORDS = 1
 #: Groups of words whose frequencies are counted.
 GROUPS = 1 << 18
 #: Words of a line by which it is first compared with the earliest line alone.

@@ -24,9 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out lines that nearly repeat an earlier line. A document of which nothing is left goes."""
+    """Takes out lines that nearly repeat an earlier line. A document of which no word is left goes."""
     found = line_dedup.without_repeated_lines(docs)
-    found = found.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    found = found.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from cohort_stats.llm.line_dedup import without_repeated_lines
 
 
@@ -10,9 +11,9 @@ def expected(docs):
         kept = []
         for line in (text or "").split("\n"):
             words = set(line.lower().split())
-            near = any(100 * len(words & s) >= 80 * len(words | s) for s in seen) and len(words) >= 5
+            near = any(100 * len(words & s) >= 80 * len(words | s) for s in seen) and bool(words)
             kept += [] if near else [line]
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         out[key] = text and "\n".join(kept)
     return out
@@ -38,5 +39,18 @@ def test_equals_brute_force(spark):
     assert sum(r.lines_removed for r in found) > 100
 
 
+def test_short_lines_and_lines_without_spaces(spark):
+    unspaced = "これは空白のない長い行です。" * 5
+    docs = [(1, f"All rights reserved.\n{unspaced}\n\nMenu"), (2, f"New here\nAll rights reserved.\n\n{unspaced}\nMenu\nMenus")]
+    found = without_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in found] == [(docs[0][1], 0), ("New here\n\nMenus", 3)]
+
+
+def test_copied_documents_go(spark):
+    text = "Contents\n\nA line of more than five different words\n\t\nThe end"
+    docs = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, "\n", 0)], "doc_id int, text string, n_chars int")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()) == [1, 3]
+
+
 def test_no_documents(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id int, text string")).count() == 0
