@@ -3,8 +3,8 @@
 Each language has an interpolated Kneser-Ney model over four characters,
 learned from a bounded sample of labelled documents and kept as sorted arrays
 of n-gram hashes. A text gets the language whose model needs the fewest bits
-per character. A text that even its best model finds much stranger than any
-document of that language seen in calibration is marked as rejected.
+per character. A text that even its best model finds much stranger than the
+documents of that language usually are is marked as rejected.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ SAMPLE_ROWS = 400
 MOST_LANGUAGES = 500
 #: Absolute discount of the Kneser-Ney estimate.
 DISCOUNT = 0.75
-#: A rejected text lies this many times further from its language's mean than the strangest calibration document.
-REJECT_SLACK = 2.0
+#: A rejected text lies this many times further from its language's median than nine in ten calibration documents.
+REJECT_SLACK = 6.0
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -217,7 +217,12 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
 
 
 def _calibrate(models: LanguageModels, held: DataFrame) -> None:
-    """Sets each language's mean cross-entropy and accepted excess from documents that were not counted."""
+    """Sets each language's median cross-entropy and accepted excess from documents that were not counted.
+
+    Some labels are wrong. Documents that another model expects more are left
+    out, and the spread of nine in ten stands for all, as a few of the others
+    may be in a language that has no model.
+    """
     languages = models.languages
 
     def measure(texts: pa.Array) -> list:
@@ -225,13 +230,14 @@ def _calibrate(models: LanguageModels, held: DataFrame) -> None:
         return [pa.array(entropies.tolist(), pa.list_(pa.float64())), sizes]
 
     seen = with_columns(held, "text", "entropies array<double>, size bigint", measure, ["label"]).where("size > 0").toPandas()
+    seen["best"] = [languages[np.argmin(x)] for x in seen["entropies"]]
     for i, language in enumerate(languages):
-        own = seen[seen["label"] == language]
+        own = seen[(seen["label"] == language) & (seen["best"] == language)]
         if len(own):
             values = np.array([x[i] for x in own["entropies"]])
             models.means[i] = np.median(values)
-            strangest = ((values - models.means[i]) * np.sqrt(np.minimum(own["size"], 400))).max()
-            models.excess[i] = REJECT_SLACK * max(strangest, 1.0)
+            spread = np.quantile(abs(values - models.means[i]) * np.sqrt(np.minimum(own["size"], 400)), 0.9)
+            models.excess[i] = REJECT_SLACK * max(spread, 1.0)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "text", keep: list[str] | None = None) -> DataFrame:

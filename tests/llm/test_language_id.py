@@ -33,6 +33,23 @@ def test_rejects_what_no_model_expects(spark):
     assert li.identify_languages(strange, models).collect()[0].lang_rejected
 
 
+def test_rejects_despite_wrong_labels(spark):
+    rng = random.Random(3)
+    rows = [(i, sentence(lang, 40, rng), lang) for i in range(400) for lang in WORDS]
+    # Made-up wrong labels, one in a hundred: texts of the other language and of one without a label of its own.
+    syllables = [a + b for a in "bdflnpsv" for b in "aeiou"]
+    unlearned = lambda: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(40))
+    for i in range(50, len(rows), 200):
+        rows[i] = (rows[i][0], sentence("bb" if rows[i][2] == "aa" else "aa", 40, rng), rows[i][2])
+        rows[i + 101] = (rows[i + 101][0], unlearned(), rows[i + 101][2])
+    docs = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id int, text string, lang string")
+    models = li.learn_languages(docs)
+    others = spark.createDataFrame([(i, unlearned()) for i in range(50)], "doc_id int, text string")
+    assert all(r.lang_rejected for r in li.identify_languages(others, models).collect())
+    known = spark.createDataFrame([(i, sentence(lang, 40, rng)) for i in range(50) for lang in WORDS], "doc_id int, text string")
+    assert not any(r.lang_rejected for r in li.identify_languages(known, models).collect())
+
+
 def test_probabilities_add_up():
     import numpy as np
 
