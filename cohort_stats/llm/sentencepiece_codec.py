@@ -2,15 +2,16 @@
 
 The model file is read directly: its pieces, scores and settings become a BPE
 or unigram tokenizer with the same normaliser, white-space marker and byte
-fallback, which encodes batches on several threads. Every different chunk of
-text is also encoded by the sentencepiece library, and where the two differ its
-ids are taken, so the result always equals that library's.
+fallback. The ids returned are those of the sentencepiece library. The tokenizer
+encodes the same chunks beside it, and a warning says where the two differ, as
+they can in runs of more than 16 spaces.
 """
 
 from __future__ import annotations
 
 import re
 import struct
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -143,6 +144,14 @@ class PieceModel:
         return out
 
 
+def _compared(wanted: list[list[int]], found: list[list[int]]) -> list[list[int]]:
+    """``wanted``, with a warning if ``found`` differs."""
+    apart = sum(a != b for a, b in zip(wanted, found, strict=True))
+    if apart:
+        warnings.warn(f"the tokenizers library gives other ids than sentencepiece for {apart} of {len(wanted)} pieces of text", RuntimeWarning, stacklevel=2)
+    return wanted
+
+
 class Codec:
     """Encodes and decodes the texts of a block."""
 
@@ -161,7 +170,7 @@ class Codec:
         # A line feed keeps the reference from putting its dummy prefix before the chunk.
         wanted = [ids[self.newline :] for ids in self.reference.encode(["\n" + c for c in chunks], num_threads=1)]
         found = [e.ids for e in self.fast.encode_batch_fast(chunks, add_special_tokens=False)]
-        return [a if a == b else b for a, b in zip(found, wanted, strict=True)]
+        return _compared(wanted, found)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's first (with the total at the end)."""
@@ -171,7 +180,7 @@ class Codec:
             prefixed = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         if self.chunks is None:
             found = [e.ids for e in self.fast.encode_batch_fast(prefixed.to_pylist(), add_special_tokens=False)]
-            ids = [a if a == b else b for a, b in zip(found, self.reference.encode(texts.to_pylist(), num_threads=1), strict=True)]
+            ids = _compared(self.reference.encode(texts.to_pylist(), num_threads=1), found)
             return np.array([i for row in ids for i in row], np.int32), np.cumsum([0, *map(len, ids)])
         return self.chunks.ids_of(prefixed)
 

@@ -77,3 +77,16 @@ def test_tokenizer_alone_equals_the_library(folder):
     one.chunks = None
     whole = pa.array([" " + t for t in chunks])
     assert len(one.encode(whole)[1]) == len(chunks) + 1
+
+
+def test_a_differing_tokenizer_is_reported(folder):
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        raw = file.read()
+    text = "some words"
+    for whole in (False, True):
+        one = codec.Codec(raw)
+        one.fast = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        one.chunks = None if whole else one.chunks
+        with pytest.warns(RuntimeWarning, match="other ids"):
+            ids, _ = one.encode(pa.array([text]))
+        assert ids.tolist() == one.reference.encode(text)
