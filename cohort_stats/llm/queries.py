@@ -17,6 +17,7 @@ from cohort_stats.llm import (
     sentencepiece_codec,
     token_files,
     toxicity,
+    whitening,
 )
 from cohort_stats.session import fresh_path
 
@@ -95,3 +96,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found = repeated_passages.without_repeated_passages(docs, keep=["doc_id"])
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the four strongest components, scaled to variance one."""
+    rows = whitening.counted(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return whitening.whiten(rows, whitening.fit_whitening(rows), keep=["vec_id"])
