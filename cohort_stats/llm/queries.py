@@ -15,6 +15,7 @@ from cohort_stats.llm import (
     near_duplicates,
     repeated_passages,
     sentencepiece_codec,
+    shingle_join,
     token_files,
     toxicity,
     whitening,
@@ -102,3 +103,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable embedding along the four strongest components, scaled to variance one."""
     rows = whitening.counted(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     return whitening.whiten(rows, whitening.fit_whitening(rows), keep=["vec_id"])
+
+
+def joined_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document among those whose sets of shingles overlap by 85 percent or more."""
+    return shingle_join.joined_documents(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
