@@ -13,6 +13,11 @@ binary search, and keeps those that reach T (DivideSkip).
 3. Where this has not joined them all into one component, every one searches.
 4. Large-star and small-star steps turn the links into components.
 
+Before texts are sent to a search, the parities of the sets are compared: each
+bit tells whether an odd number of the set's shingles fall on it, so sets differ
+in at least as many shingles as bits. Only documents with a partner that this
+does not rule out are searched.
+
 No pair is missed: the order of rarity only decides how large groups get.
 """
 
@@ -23,12 +28,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_stats.llm.components import connected_components
 from cohort_stats.llm.shingles import shingle_sets
-from cohort_stats.llm.storage import written
+from cohort_stats.llm.storage import discard, written
 from cohort_stats.llm.text_arrays import blocks, with_columns
 
 SHINGLE_WORDS = 4
@@ -49,11 +55,21 @@ def _least_overlap(a: np.ndarray, b: np.ndarray, similarity: int) -> np.ndarray:
     return -(-similarity * (a + b) // (100 + similarity))
 
 
+def _parities(own: np.ndarray) -> bytes:
+    """At least two bits for each shingle of a set; a bit is 1 if an odd number of them fall on it."""
+    size = max(64, 1 << (2 * len(own)).bit_length())
+    odd = np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _identity(texts: pa.Array, words: int) -> list:
-    """Size of each text's set, and two hashes of the whole set."""
-    rows = [(len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(s * _MIX ^ (s >> np.uint64(29)))) for s in shingle_sets(texts, words)]
+    """Size of each text's set, two hashes of the whole set, its parities and the bytes of the text."""
+    rows, parities = [], []
+    for own in shingle_sets(texts, words):
+        rows.append((len(own), own.sum(dtype=np.uint64), np.bitwise_xor.reduce(own * _MIX ^ (own >> np.uint64(29)))))
+        parities.append(_parities(own))
     out = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
-    return [column.copy() for column in out.T]
+    return [*(column.copy() for column in out.T), pa.array(parities, pa.binary()), pc.binary_length(texts).cast(pa.int64()).fill_null(0)]
 
 
 def _rarity(texts: DataFrame, words: int) -> np.ndarray:
@@ -146,40 +162,64 @@ class _Lists:
         return found[overlap >= needed]
 
 
-def _search(rows: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
+def _may_be_similar(group: pa.Table, similarity: int) -> pa.Table:
+    """The rows of a part that have a partner of another component which the parities do not rule out."""
+    sizes, components, asked = (group.column(c).to_numpy() for c in ("n_shingles", "component", "asked"))
+    parities = group.column("parities").to_pylist()
+    lengths = np.array([len(p) for p in parities])
+    found = np.zeros(len(sizes), bool)
+    for length in np.unique(lengths).tolist():
+        # Similar sets have equally many bits, or one has twice as many: those are laid on each other.
+        own, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        bits = np.frombuffer(b"".join(parities[i] for i in own), np.uint64).reshape(len(own), -1)
+        longer = np.frombuffer(b"".join(_folded(parities[i]) for i in double), np.uint64).reshape(len(double), bits.shape[1])
+        bits, others = np.concatenate((bits, longer)), np.concatenate((own, double))
+        for k, i in enumerate(own.tolist()):
+            partner = np.flatnonzero((components[others] != components[i]) & (asked[others] | asked[i]))
+            both = sizes[others[partner]] + sizes[i]
+            differ = np.bitwise_count(bits[partner] ^ bits[k]).sum(axis=1)
+            partner = others[partner[differ <= both - 2 * _least_overlap(both, 0, similarity)]]
+            found[partner] = True
+            found[i] |= len(partner) > 0
+    return group.filter(pa.array(found)).select(["part", "id", "component", "asked"])
+
+
+def _folded(parities: bytes) -> bytes:
+    """The parities for half as many bits."""
+    # The bit of a shingle is its hash modulo the size, so the upper half falls on the lower one.
+    half = len(parities) // 2
+    return (np.frombuffer(parities[:half], np.uint8) ^ np.frombuffer(parities[half:], np.uint8)).tobytes()
+
+
+def _search(rows: DataFrame, classes: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links of all similar sets of different components within each part.
 
     ``rows`` has ``part, id, component, asked``. Only sets that are asked search.
     """
     rows = rows.groupBy("part", "id").agg(F.min("component").alias("component"), F.bool_or("asked").alias("asked"))
+    sized = rows.join(classes.select("id", "n_shingles", "parities"), "id")
+    near = written(sized.groupBy("part").applyInArrow(lambda g: _may_be_similar(g, similarity), "part bigint, id bigint, component bigint, asked boolean"))
 
     def search(group: pa.Table) -> pa.Table:
-        ids, components = (group.column(c).to_numpy() for c in ("id", "component"))
+        ids, components = (group.column(c).to_numpy().copy() for c in ("id", "component"))
         sets = list(shingle_sets(group.column("text"), words))
         lists = _Lists(sets)
-        joined = {c: c for c in components.tolist()}
-
-        def root(c: int) -> int:
-            while joined[c] != c:
-                joined[c] = c = joined[joined[c]]
-            return c
-
         links = []
         for i in np.flatnonzero(group.column("asked").to_numpy()).tolist():
             for k in lists.partners(sets[i], similarity, components != components[i]).tolist():
-                low, high = sorted((root(int(components[i])), root(int(components[k]))))
-                if low != high:
-                    joined[high] = low
+                if components[i] != components[k]:
+                    components[components == components[k]] = components[i]
                     links.append((int(ids[i]), int(ids[k])))
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.join(texts.select("id", "text"), "id").groupBy("part").applyInArrow(search, "a bigint, b bigint")
+    wanted = texts.join(near.select("id").distinct(), "id", "left_semi")
+    return near.join(wanted, "id").groupBy("part").applyInArrow(search, "a bigint, b bigint")
 
 
-def _in_blocks(members: DataFrame, group: str, texts: DataFrame) -> tuple[DataFrame, int]:
+def _in_blocks(members: DataFrame, group: str, classes: DataFrame) -> tuple[DataFrame, int]:
     """Members with ``blocks`` and ``block`` of their group, so that no block is large, and a number of parts for all."""
-    members = members.join(texts.select("id", "bytes"), "id")
+    members = members.join(classes.select("id", (F.col("bytes") + 200).alias("bytes")), "id")
     sizes = written(members.groupBy(group).agg(F.sum("bytes").alias("bytes")))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     sizes = sizes.select(group, F.ceil(F.col("bytes") / PART_BYTES).cast("int").alias("blocks"))
@@ -187,22 +227,22 @@ def _in_blocks(members: DataFrame, group: str, texts: DataFrame) -> tuple[DataFr
     return members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), int(total // PART_BYTES) + 1
 
 
-def _found_by_first(members: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
+def _found_by_first(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links between the first set of each group and the others of the group."""
-    others, parts = _in_blocks(members.where("id != first").select("id", "first").distinct(), "first", texts)
+    others, parts = _in_blocks(members.where("id != first").select("id", "first").distinct(), "first", classes)
     part = F.pmod(F.xxhash64("first", "block"), F.lit(parts)).alias("part")
     firsts = others.select("first", "block").distinct()
     rows = others.select(part, "id", F.col("id").alias("component"), F.lit(False).alias("asked"))
     rows = rows.union(firsts.select(part, F.col("first").alias("id"), F.col("first").alias("component"), F.lit(True).alias("asked")))
-    return _search(rows, texts, words, similarity)
+    return _search(rows, classes, texts, words, similarity)
 
 
-def _found_by_all(members: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
+def _found_by_all(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links between different components among the members of each group. Each two blocks of a group meet in a part."""
-    rows, parts = _in_blocks(members, "shingle", texts)
+    rows, parts = _in_blocks(members, "shingle", classes)
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     part = F.pmod(F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")), F.lit(parts)).alias("part")
-    return _search(rows.select(part, "id", "component", (F.col("block") <= F.col("other")).alias("asked")), texts, words, similarity)
+    return _search(rows.select(part, "id", "component", (F.col("block") <= F.col("other")).alias("asked")), classes, texts, words, similarity)
 
 
 def _different_groups(members: DataFrame) -> DataFrame:
@@ -225,26 +265,25 @@ def joined_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     stays without component.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
-    own = "n_shingles bigint, set_a bigint, set_b bigint"
+    own = "n_shingles bigint, set_a bigint, set_b bigint, parities binary, bytes bigint"
     sets = written(with_columns(texts, "text", own, lambda column: _identity(column, words), ["id"]))
-    classes = written(sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b").agg(F.min("id").alias("id")))
-
-    # Equal sets are combined before shingles are counted or joined.
-    found_by = _rarest(texts.where("id IS NOT NULL"), words, similarity).groupBy("shingle", "of").agg(F.bool_or("short").alias("short"))
-    found_by = written(found_by)
-    shared = found_by.groupBy("shingle").agg(F.count("*").alias("n"), F.bool_or("short").alias("short")).where("short AND n > 1").select("shingle")
-    members = written(found_by.join(shared, "shingle").select("shingle", F.col("of").alias("set_a")))
-    members = written(members.join(classes, "set_a").select("shingle", "id"))
-    members = written(_different_groups(members))
-    compared = texts.join(members.select("id").distinct(), "id").withColumn("bytes", F.octet_length("text") + 200)
-    compared = written(compared)
-
-    links = written(_found_by_first(members, compared, words, similarity))
+    classes = sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b")
+    classes = written(classes.agg(F.min("id").alias("id"), *(F.min(c).alias(c) for c in ("n_shingles", "parities", "bytes"))))
+
+    # Few shingles are shared by different sets. Only their rows are dealt out again.
+    found_by = written(_rarest(texts.where("id IS NOT NULL"), words, similarity))
+    shared = found_by.groupBy("shingle").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.bool_or("short").alias("short"))
+    shared = written(shared.where("short AND low < high").select("shingle"))
+    members = written(found_by.join(shared, "shingle").select("shingle", F.col("of").alias("set_a")).distinct())
+    discard(found_by, shared)
+    members = written(_different_groups(written(members.join(classes, "set_a").select("shingle", "id"))))
+
+    links = written(_found_by_first(members, classes, texts, words, similarity))
     placed = connected_components(links)
     now = members.join(placed.withColumnRenamed("node", "id"), "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
     now = written(now)
     apart = now.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    more = written(_found_by_all(now.join(apart, "shingle"), compared, words, similarity))
+    more = written(_found_by_all(now.join(apart, "shingle"), classes, texts, words, similarity))
     if not more.isEmpty():
         placed = connected_components(placed.union(more))
 

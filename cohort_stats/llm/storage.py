@@ -5,10 +5,15 @@ from __future__ import annotations
 import atexit
 import gc
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_stats.session import fresh_path
 
+#: Folders of the tables that :func:`written` has made in this run.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _remove(spark: SparkSession, path: str) -> None:
     try:
@@ -33,4 +38,12 @@ def written(frame: DataFrame) -> DataFrame:
     atexit.register(_remove, spark, path)
     gc.collect()
     spark._jvm.System.gc()
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables of :func:`written` that no later step reads."""
+    for table in tables:
+        _remove(table.sparkSession, _folders.pop(table))
