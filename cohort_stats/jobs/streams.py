@@ -10,12 +10,12 @@ the same ``work_path`` resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_stats.functions.bands import COMPAT
 from cohort_stats.functions.dates import LENIENT
 from cohort_stats.jobs import tables
-from cohort_stats.schemas import FACT_CHANGES, FACT_COLUMNS, FACTS
+from cohort_stats.operators.facts import tag_metrics
+from cohort_stats.schemas import FACT_CHANGES, FACTS
 from cohort_stats.session import fresh_path, resolve_year
 from cohort_stats.streaming import change_stream, report_stream
 from cohort_stats.streaming.sources import parquet_stream
@@ -59,24 +59,24 @@ def fact_change_stream_upsert(
     data_dir: str,
     work_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
-    """The fact stores after the streamed change log has been applied."""
+    """The fact stores after the streamed change log has been applied.
+
+    The stores lie in ``<work_path>/stores`` and are current after every
+    micro-batch. ``parts`` is the number of parts they are split into when
+    they are first filled; by default it follows from the number of facts.
+    """
     work = work_path or fresh_path(spark, "change-stream")
+    store = change_stream.fact_store(spark, f"{work}/stores")
+    if store.version() is None:
+        store.fill(tag_metrics(tables.metric_facts(spark, data_dir)), parts)
     changes = parquet_stream(
         spark, data_dir, FACT_CHANGES, "fact_changes.parquet", max_files_per_trigger
     )
-    query = change_stream.start_change_stream(
-        changes, f"{work}/changes", f"{work}/checkpoint"
-    )
+    query = change_stream.start_change_stream(changes, store, f"{work}/checkpoint")
     query.awaitTermination()
-    base = tables.facts(spark, data_dir, "salary").select(
-        F.lit("salary").alias("metric"), *FACT_COLUMNS
-    ).unionByName(
-        tables.facts(spark, data_dir, "trips").select(F.lit("trips").alias("metric"), *FACT_COLUMNS)
-    )
-    return change_stream.current_stores(
-        base, change_stream.read_change_table(spark, f"{work}/changes")
-    )
+    return store.read()
 
 
 def fact_store_compaction(
@@ -84,9 +84,9 @@ def fact_store_compaction(
 ) -> DataFrame:
     """Fold the streamed change log into a new base of the fact stores.
 
-    Runs the change stream, then writes the merged stores once as a new
-    base partitioned by metric and reads it back; later reads of the
-    stores start from this base instead of merging every change again.
+    Runs the change stream, then writes the stores as they stand as new base
+    collections, partitioned by metric, and reads them back. Unlike the
+    stores, these hold one version only.
     """
     work = work_path or fresh_path(spark, "change-compaction")
     merged = fact_change_stream_upsert(spark, data_dir, work_path=work)

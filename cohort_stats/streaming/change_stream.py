@@ -1,40 +1,42 @@
 """Fact stores kept current from a change log that arrives as a stream.
 
-The stream appends every delivered change to a change table with Spark's
-file sink: its commit log makes each micro-batch visible exactly once, also
-after a failure and restart from the checkpoint. A store is then its base
-collection merged with the latest change of each key in the change table,
-decided by the highest sequence number. Late deliveries with a lower
-sequence and repeated deliveries therefore never change a stored record,
-and every batch costs only its own changes; the merge happens when the
-stores are read, or when :func:`compact` writes them out as a new base.
+After every micro-batch the stores on disk hold the latest change of each key
+seen so far: the batch rewrites the parts of the store that its keys lie in
+(see :mod:`cohort_stats.sources.parted_store`). The highest sequence number
+decides, so late and repeated deliveries change nothing, and neither does a
+batch that runs again after a failure.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohort_stats.operators.changes import KEY, RECORD, upsert
+from cohort_stats.operators.changes import KEY, RECORD
 from cohort_stats.schemas import FACT_CHANGES
+from cohort_stats.sources.parted_store import PartedStore
+
+
+def fact_store(spark: SparkSession, path: str) -> PartedStore:
+    """The store at ``path`` of all fact collections, ``metric`` naming the collection."""
+    return PartedStore(spark, path, T.StructType([FACT_CHANGES[c] for c in [*KEY, *RECORD]]), KEY)
 
 
 def start_change_stream(
     changes: DataFrame,
-    change_table_path: str,
+    store: PartedStore,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start appending streamed changes to the change table."""
-    writer = (
-        changes.select(*[f.name for f in FACT_CHANGES.fields])
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", change_table_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Start applying streamed changes to a store that has been filled."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.upsert(batch)
+
+    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -42,18 +44,8 @@ def start_change_stream(
     return writer.start()
 
 
-def read_change_table(spark: SparkSession, change_table_path: str) -> DataFrame:
-    """The committed changes; files of unfinished batches are never read."""
-    return spark.read.schema(FACT_CHANGES).parquet(change_table_path)
-
-
-def current_stores(base: DataFrame, change_table: DataFrame) -> DataFrame:
-    """The stores as they stand: ``base`` (tagged by metric) merged with the changes."""
-    return upsert(base.select(*KEY, *RECORD), change_table)
-
-
 def compact(stores: DataFrame, path: str) -> DataFrame:
-    """Write the merged stores out as a new base and read them back."""
+    """Write the stores out as new base collections and read them back."""
     stores.write.mode("errorifexists").partitionBy("metric").parquet(path)
     spark = stores.sparkSession
     return spark.read.parquet(path).select(*KEY, *RECORD).withColumn(

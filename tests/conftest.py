@@ -35,7 +35,3 @@ def spark():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
-
-
-def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())

@@ -69,3 +69,7 @@ def same_rows(left, right) -> bool:
 
 def close(a: float, b: float, rel: float = 1e-9) -> bool:
     return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+
+
+def rows_of(df) -> list:
+    return sorted(tuple(r) for r in df.collect())

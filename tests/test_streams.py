@@ -11,7 +11,7 @@ from cohort_stats.schemas import FACT_CHANGES, FACTS
 from cohort_stats.session import fresh_path
 from cohort_stats.streaming import change_stream, report_stream
 from cohort_stats.streaming.sources import parquet_stream
-from helpers import same_rows
+from helpers import as_multiset, same_rows
 
 
 def _split_into_files(df, folder, parts):
@@ -69,12 +69,22 @@ def test_report_stream_survives_restart(spark, method):
     assert len(final) == 6
 
 
-def test_change_stream_survives_restart_and_late_changes(spark):
-    work = fresh_path(spark, "test-change-stream")
-    base = spark.createDataFrame(
+def _changes(spark, items):
+    stamp = datetime.datetime(2026, 3, 1, 12, 0, 0)
+    return spark.createDataFrame([(*r, stamp) for r in items], FACT_CHANGES)
+
+
+def _base(spark):
+    return spark.createDataFrame(
         [("salary", i, i, 1, 100 * i) for i in range(1, 6)],
         "metric string, id bigint, passport_number int, month int, amount int",
     )
+
+
+def test_change_stream_survives_restart_and_late_changes(spark):
+    work = fresh_path(spark, "test-change-stream")
+    store = change_stream.fact_store(spark, f"{work}/stores")
+    store.fill(_base(spark), parts=4)
     rows = [
         ("salary", 2, 2, 2, 222, 10),
         ("salary", 2, 2, 3, 233, 12),
@@ -83,32 +93,73 @@ def test_change_stream_survives_restart_and_late_changes(spark):
     ]
     late = [("salary", 2, 2, 1, 111, 8), ("salary", 6, 6, 6, 600, 13)]
 
-    def frame(items):
-        stamp = datetime.datetime(2026, 3, 1, 12, 0, 0)
-        return spark.createDataFrame([(*r, stamp) for r in items], FACT_CHANGES)
-
     def run():
         stream = parquet_stream(spark, f"{work}/in", FACT_CHANGES, max_files_per_trigger=1)
-        q = change_stream.start_change_stream(stream, f"{work}/changes", f"{work}/checkpoint")
-        q.awaitTermination()
+        change_stream.start_change_stream(stream, store, f"{work}/checkpoint").awaitTermination()
 
-    _split_into_files(frame(rows), f"{work}/in", 2)
+    _split_into_files(_changes(spark, rows), f"{work}/in", 2)
     run()
-    _split_into_files(frame(late), f"{work}/in", 2)
+    assert as_multiset(store.read().collect()) == as_multiset(upsert(_base(spark), _changes(spark, rows)).collect())
+    _split_into_files(_changes(spark, late), f"{work}/in", 2)
     run()
     run()
-    stored = change_stream.current_stores(
-        base, change_stream.read_change_table(spark, f"{work}/changes")
-    )
-    everything = frame(rows + late)
-    assert change_stream.read_change_table(spark, f"{work}/changes").count() == len(rows + late)
-    got = sorted(tuple(r) for r in stored.collect())
-    assert got == sorted(tuple(r) for r in upsert(base, everything).collect())
+    stored = store.read()
+    got = as_multiset(stored.collect())
+    assert got == as_multiset(upsert(_base(spark), _changes(spark, rows + late)).collect())
     as_dict = {(r[0], r[1]): r for r in got}
     assert as_dict[("salary", 2)][4] == 233
     assert ("salary", 6) in as_dict and ("trips", 9) in as_dict
     compacted = change_stream.compact(stored, f"{work}/compacted")
-    assert sorted(tuple(r) for r in compacted.select(*stored.columns).collect()) == got
+    assert as_multiset(compacted.select(*stored.columns).collect()) == got
+
+
+def test_stores_are_current_after_every_batch(spark):
+    work = fresh_path(spark, "test-change-batches")
+    store = change_stream.fact_store(spark, f"{work}/stores")
+    store.fill(_base(spark), parts=3)
+    batches = [
+        [("salary", 1, 1, 1, 11, 5), ("salary", 1, 1, 1, 12, 6)],
+        [("salary", 1, 1, 1, 10, 4)],  # late
+        [],
+        [("trips", 1, 1, 2, 7, 7), ("salary", 5, 5, 5, 55, 8)],
+    ]
+    seen = []
+    for i, batch in enumerate(batches):
+        _changes(spark, batch).coalesce(1).write.parquet(f"{work}/in/{i}")
+        stream = parquet_stream(spark, f"{work}/in/*", FACT_CHANGES)
+        change_stream.start_change_stream(stream, store, f"{work}/checkpoint").awaitTermination()
+        seen += batch
+        wanted = as_multiset(upsert(_base(spark), _changes(spark, seen)).collect())
+        assert as_multiset(change_stream.fact_store(spark, f"{work}/stores").read().collect()) == wanted
+    # Versions before a change can still be read.
+    assert as_multiset(store.read(version=0).collect()) == as_multiset(_base(spark).collect())
+
+
+def test_batch_rewrites_only_touched_parts_and_can_be_replayed(spark, tmp_path):
+    store = change_stream.fact_store(spark, f"{tmp_path}/stores")
+    with pytest.raises(ValueError):
+        store.upsert(_changes(spark, []))
+    store.fill(_base(spark), parts=16)
+    batch = _changes(spark, [("salary", 3, 3, 3, 333, 1)])
+    store.upsert(batch)
+    once = as_multiset(store.read().collect())
+    log = spark.read.parquet(f"{tmp_path}/stores/log")
+    assert log.where("version = 1 AND part IS NOT NULL").count() == 1
+    store.upsert(batch)
+    assert as_multiset(store.read().collect()) == once
+    # An attempt that was cut off before its entry in the log does not count.
+    batch.withColumn("part", F.lit(0)).write.partitionBy("part").parquet(f"{tmp_path}/stores/rows/3-cut-off")
+    assert as_multiset(store.read().collect()) == once
+    with pytest.raises(ValueError):
+        store.fill(_base(spark))
+
+
+def test_empty_store_takes_changes(spark, tmp_path):
+    store = change_stream.fact_store(spark, f"{tmp_path}/stores")
+    store.fill(_base(spark).where("false"))
+    assert store.read().count() == 0
+    store.upsert(_changes(spark, [("trips", 1, 1, 1, 1, -5)]))
+    assert [tuple(r) for r in store.read().collect()] == [("trips", 1, 1, 1, 1)]
 
 
 def test_people_flags_are_written_once(spark):

@@ -2,9 +2,8 @@
 
 from pathlib import Path
 
-
-from conftest import rows_of
 from cohort_stats.jobs import facts, people, reports, stores, streams
+from helpers import rows_of
 
 
 def as_folders(spark, data_dir, out):
