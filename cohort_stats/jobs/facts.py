@@ -102,29 +102,18 @@ DEFAULT_MONTH = 1
 
 
 def people_fact_join(
-    spark: SparkSession,
-    data_dir: str,
-    hot_facts: int = skew.HEAVY_KEY_ROWS,
-    work_path: str | None = None,
+    spark: SparkSession, data_dir: str, hot_rows: int = skew.HEAVY_KEY_ROWS
 ) -> DataFrame:
     """People rows joined to their salary facts: one row per matching pair.
 
-    Passports with at least ``hot_facts`` facts are found first; when they
-    and their people rows are few enough to broadcast, their facts are
-    joined map-side and only the rest is shuffled.
+    Passports with at least ``hot_rows`` facts or people rows are found
+    first, and their rows are dealt over several tasks.
     """
     people = tables.people(spark, data_dir)
     salary = tables.facts(spark, data_dir, "salary")
-    hot = skew.checked_heavy_keys(
-        spark,
-        salary,
-        F.col("passport_number").cast("long"),
-        people.where(F.col("passport").isNotNull()),
-        "passport",
-        hot_facts,
-        work_path,
-    )
-    return ops.join_people_facts(people, salary, hot)
+    hot_facts = skew.written_heavy_keys(spark, salary, F.col("passport_number").cast("long"), hot_rows)
+    hot_people = skew.written_heavy_keys(spark, people, F.col("passport"), hot_rows)
+    return ops.join_people_facts(people, salary, hot_facts, hot_people)
 
 
 def person_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:

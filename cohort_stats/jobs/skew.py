@@ -1,16 +1,8 @@
-"""Finding the keys a join should not shuffle.
-
-Before a join that must emit a row per pair (or per probe), the keys that
-carry many rows of the large side are counted and written to the shared
-folder. They are used only when both they and the other side's rows for
-them are small enough to broadcast; otherwise the caller runs the plain
-join and leaves skewed partitions to adaptive execution.
-"""
+"""Finding the keys whose rows a join must deal over several tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_stats.operators.joins import heavy_keys
 from cohort_stats.session import fresh_path
@@ -18,29 +10,14 @@ from cohort_stats.session import fresh_path
 # A key with this many rows is more than one shuffle partition of a few
 # hundred megabytes should hold.
 HEAVY_KEY_ROWS = 2_000_000
-# Broadcast copies stay below this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
-def checked_heavy_keys(
-    spark: SparkSession,
-    big: DataFrame,
-    big_key: Column,
-    small: DataFrame,
-    small_key: str,
-    min_rows: int = HEAVY_KEY_ROWS,
-    work_path: str | None = None,
+def written_heavy_keys(
+    spark: SparkSession, rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS
 ) -> DataFrame | None:
-    """Heavy keys of ``big`` as a written table, or None when there are none
-    or when broadcasting them or ``small``'s rows for them is not safe."""
-    path = work_path or fresh_path(spark, "heavy-keys")
-    heavy_keys(big, big_key, min_rows).write.mode("errorifexists").parquet(path)
-    heavy = spark.read.parquet(path)
-    count = heavy.count()
-    if count == 0 or count > MAX_BROADCAST_ROWS:
-        return None
-    marks = F.broadcast(heavy)
-    partner_rows = small.join(marks, small[small_key] == marks["_key"], "left_semi").count()
-    if partner_rows > MAX_BROADCAST_ROWS:
-        return None
-    return heavy
+    """The heavy keys of a table, counted once and written; None if there are none."""
+    found = heavy_keys(rows, key, min_rows)
+    path = fresh_path(spark, "heavy-keys")
+    found.write.mode("errorifexists").parquet(path)
+    heavy = spark.read.schema(found.schema).parquet(path)
+    return None if heavy.isEmpty() else heavy

@@ -122,7 +122,10 @@ def invalid_months(tagged: DataFrame) -> DataFrame:
 
 
 def join_people_facts(
-    people: DataFrame, facts: DataFrame, hot_passports: DataFrame | None = None
+    people: DataFrame,
+    facts: DataFrame,
+    hot_passports: DataFrame | None = None,
+    hot_people: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join of people rows to their fact rows on passport number.
 
@@ -130,21 +133,19 @@ def join_people_facts(
     facts. The key is widened to BIGINT on the fact side so both sides hash
     the same type.
 
-    ``hot_passports`` (column ``_key``, small) names passports holding so
-    many facts that one task could not join them; their facts are joined
-    map-side against a broadcast copy of their people rows and are never
-    shuffled (see :mod:`cohort_stats.operators.joins`). Without it the join
-    is one sort-merge join, and adaptive execution's skew handling is what
-    splits a hot partition.
+    ``hot_passports`` and ``hot_people`` name the passports with so many
+    facts, or people rows, that one task could not join them (see
+    :mod:`cohort_stats.operators.joins`). Without them the join is one
+    sort-merge join.
     """
     f = facts.select(
         F.col("passport_number").cast("long").alias("_key"), "id", "month", "amount"
     )
     p = people.where(F.col("passport").isNotNull())
-    joined = join_with_heavy_keys(f, p, "_key", "passport", "inner", hot_passports)
+    joined = join_with_heavy_keys(f, p, "_key", "passport", "inner", hot_passports, hot_people)
     return joined.select("passport", "birth_date", "id", "month", "amount")
 
 
 def hot_passports(facts: DataFrame, min_facts: int) -> DataFrame:
-    """Passport numbers (``_key`` BIGINT) with at least ``min_facts`` facts."""
+    """Passport numbers (``_key`` BIGINT) with at least ``min_facts`` facts, and the tasks to deal them over."""
     return heavy_keys(facts, F.col("passport_number").cast("long"), min_facts)

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from cohort_stats.operators.facts import hot_passports, join_people_facts
+from cohort_stats.operators.joins import heavy_keys
+from cohort_stats.session import fresh_path
 from test_plans import plan_text
 
 
@@ -31,23 +33,44 @@ def test_hot_split_equals_plain_join(spark):
     assert split.where(F.col("passport") == 7).count() == 2 * 4000
 
 
-def test_hot_facts_are_not_shuffled(spark):
+def test_keys_heavy_on_both_sides(spark):
+    # Made-up people: passport 7 has many people rows and many facts, 8 many people rows and few facts.
+    people = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 2 + 8).cast("long").alias("passport"),
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("1980-1-"), F.col("id") % 4)).alias("birth_date"),
+    )
+    _, facts = _tables(spark)
+    facts = facts.where("id < 200")
+    plain = join_people_facts(people, facts).groupBy("passport", "birth_date", "id").count()
+    hot_facts, hot_people = hot_passports(facts, 50), heavy_keys(people, F.col("passport"), 400)
+    assert {r._key: r.tasks for r in hot_people.collect()} == {7: 3, 8: 3, 9: 3}
+    for own in (hot_facts, None):
+        split = join_people_facts(people, facts, own, hot_people).groupBy("passport", "birth_date", "id").count()
+        assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_hot_facts_are_dealt_over_tasks(spark):
     people, facts = _tables(spark)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    old = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        text = plan_text(join_people_facts(people, facts, hot_passports(facts, 1000)))
+        split = join_people_facts(people, facts, hot_passports(facts, 250)).where("passport = 7")
+        largest = split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert "BroadcastHashJoin" in plan_text(split) and "SortMergeJoin" in plan_text(split)
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert largest < 8000 / 3
 
 
 def test_job_splits_hot_passports(spark, data_root):
     from cohort_stats.jobs import facts as fact_jobs
 
     folder = f"{data_root}/sf0.01"
-    split = fact_jobs.people_fact_join(spark, folder, hot_facts=500)
-    plain = fact_jobs.people_fact_join(spark, folder, hot_facts=10**12)
+    split = fact_jobs.people_fact_join(spark, folder, hot_rows=500)
+    plain = fact_jobs.people_fact_join(spark, folder, hot_rows=10**12)
     assert split.count() == plain.count()
     assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
 
@@ -61,3 +84,20 @@ def test_lookups_split_hot_probe_keys(spark, data_root):
         plain = job(spark, folder, hot_probes=10**12)
         assert split.count() == plain.count() == 2000
         assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_lookups_read_the_store_where_it_is(spark, data_root):
+    from cohort_stats.jobs import stores
+
+    folder, root = f"{data_root}/sf0.01", fresh_path(spark, "test-lookup-stores")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (stores.kv_lookup, stores.fact_record_lookup):
+            first = job(spark, folder, root=root, database="test_lookup_stores")
+            again = job(spark, folder, root=root, database="test_lookup_stores")
+            # One exchange: that of the requests.
+            assert plan_text(again).count("Arguments: hashpartitioning(key") == 1
+            assert sorted(first.collect(), key=repr) == sorted(again.collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
