@@ -111,8 +111,8 @@ def people_fact_join(
     """
     people = tables.people(spark, data_dir)
     salary = tables.facts(spark, data_dir, "salary")
-    hot_facts = skew.written_heavy_keys(spark, salary, F.col("passport_number").cast("long"), hot_rows)
-    hot_people = skew.written_heavy_keys(spark, people, F.col("passport"), hot_rows)
+    hot_facts = skew.written_heavy_keys(salary, F.col("passport_number").cast("long"), hot_rows)
+    hot_people = skew.written_heavy_keys(people, F.col("passport"), hot_rows)
     return ops.join_people_facts(people, salary, hot_facts, hot_people)
 
 

@@ -115,6 +115,28 @@ PEOPLE_JSON_READ_SQL = "SELECT passport, birth_date FROM citizens"
 PEOPLE_CSV_READ_SQL = "SELECT passport, birth_date FROM citizens_text"
 
 
+# Passports whose birth years differ between the two deliveries, or that one of them lacks.
+PEOPLE_SOURCES_RECONCILE_SQL = f"""
+WITH a AS (
+  SELECT passport, coalesce(list_sort(list(DISTINCT y) FILTER (WHERE y IS NOT NULL)), []) AS years
+  FROM (SELECT passport, {sql_parts.LENIENT_YEAR} AS y FROM citizens) WHERE passport IS NOT NULL GROUP BY passport
+),
+b AS (
+  SELECT passport, coalesce(list_sort(list(DISTINCT y) FILTER (WHERE y IS NOT NULL)), []) AS years
+  FROM (
+    SELECT TRY_CAST(regexp_extract(passport, '^[ \\t]*([+-]?[0-9]+)[ \\t]*$', 1) AS BIGINT) AS passport,
+      {sql_parts.LENIENT_YEAR} AS y
+    FROM citizens_text
+  ) WHERE passport IS NOT NULL GROUP BY passport
+)
+SELECT coalesce(a.passport, b.passport) AS passport,
+  CASE WHEN b.passport IS NULL THEN 'only_json' WHEN a.passport IS NULL THEN 'only_csv' ELSE 'birth_year' END AS difference,
+  coalesce(a.years, []) AS json_years, coalesce(b.years, []) AS csv_years
+FROM a FULL JOIN b ON a.passport = b.passport
+WHERE a.years IS DISTINCT FROM b.years
+"""
+
+
 def person_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every people row with its birth year under the lenient date policy."""
     return ops.with_birth_year(tables.people(spark, data_dir), LENIENT)
@@ -269,3 +291,6 @@ def people_csv_read(spark: SparkSession, data_dir: str, output_path: str | None
     return readers.read_people_text(spark, out)
 
 
+def people_sources_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone whom the JSON and the CSV delivery of people do not describe alike for the report."""
+    return ops.differing_people(tables.people(spark, data_dir), tables.people_text(spark, data_dir))

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from cohort_stats.operators.joins import heavy_keys
-from cohort_stats.session import fresh_path
+from cohort_stats.session import written
 
 # A key with this many rows is more than one shuffle partition of a few
 # hundred megabytes should hold.
 HEAVY_KEY_ROWS = 2_000_000
 
 
-def written_heavy_keys(
-    spark: SparkSession, rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS
-) -> DataFrame | None:
+def written_heavy_keys(rows: DataFrame, key: Column, min_rows: int = HEAVY_KEY_ROWS) -> DataFrame | None:
     """The heavy keys of a table, counted once and written; None if there are none."""
-    found = heavy_keys(rows, key, min_rows)
-    path = fresh_path(spark, "heavy-keys")
-    found.write.mode("errorifexists").parquet(path)
-    heavy = spark.read.schema(found.schema).parquet(path)
+    heavy = written(heavy_keys(rows, key, min_rows), "heavy-keys")
     return None if heavy.isEmpty() else heavy

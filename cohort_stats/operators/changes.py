@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD = ["passport_number", "month", "amount"]
 KEY = ["metric", "id"]
 
+#: Sequence numbers that are put in order together. A key has at most so many changes among them.
+STRETCH = 1_000_000
+
 
 def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY, counted: bool = True) -> DataFrame:
     """One row per key: the change with the highest ``seq``, and ``changes``.
@@ -62,3 +65,43 @@ def upsert(
     latest = latest.select(*keys, *record)
     unchanged = base.select(*keys, *record).join(latest.select(*keys), keys, "left_anti")
     return unchanged.unionByName(latest)
+
+
+def version_history(base: DataFrame, changes: DataFrame, touched: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Every version of every record, and the changes between which it held.
+
+    ``base`` holds the first versions, ``changes`` the later ones, and
+    ``touched`` the base records that have changes (:func:`changed_records`).
+    ``version`` counts from 1, ``from_seq`` is null for base records and
+    ``to_seq`` for current ones. Repeated deliveries count once.
+
+    A key that changes all the time is not put in order by one task: its
+    changes are numbered within stretches of the sequence, and the stretches
+    are then strung together.
+    """
+    distinct = changes.select(*KEY, *RECORD, "seq").dropDuplicates([*KEY, "seq"])
+    distinct = distinct.withColumn("_stretch", F.floor(F.col("seq") / F.lit(int(stretch))))
+    within = Window.partitionBy(*KEY, "_stretch").orderBy("seq")
+    numbered = distinct.select("*", F.row_number().over(within).alias("_number"), F.lead("seq").over(within).alias("_next"))
+    stretches = distinct.groupBy(*KEY, "_stretch").agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first"))
+    along = Window.partitionBy(*KEY).orderBy("_stretch")
+    stretches = stretches.select(
+        *KEY, "_stretch", (F.sum("_n").over(along) - F.col("_n")).alias("_before"), F.lead("_first").over(along).alias("_then")
+    )
+    stretches = stretches.join(touched.select(*KEY, F.lit(1).alias("_base")), KEY, "left")
+    later = numbered.join(stretches, [*KEY, "_stretch"]).select(
+        *KEY,
+        (F.col("_number") + F.col("_before") + F.coalesce("_base", F.lit(0))).cast("int").alias("version"),
+        *RECORD,
+        F.col("seq").alias("from_seq"),
+        F.coalesce("_next", "_then").alias("to_seq"),
+    )
+    first = base.join(touched, KEY, "left").select(
+        *KEY, F.lit(1).alias("version"), *RECORD, F.lit(None).cast("long").alias("from_seq"), F.col("first_seq").alias("to_seq")
+    )
+    return first.unionByName(later)
+
+
+def changed_records(base: DataFrame, first_changes: DataFrame) -> DataFrame:
+    """Keys of base records that have changes, with ``first_seq`` of the first one."""
+    return base.select(*KEY).join(first_changes, KEY)

@@ -139,3 +139,33 @@ def typed_people(people_text: DataFrame) -> DataFrame:
         .where(F.col("passport_ok"))
         .select("passport", "birth_date")
     )
+
+
+def differing_people(people: DataFrame, text_people: DataFrame, policy: str = LENIENT) -> DataFrame:
+    """Passports that two deliveries of people do not describe alike, with the birth years of both.
+
+    ``people`` has passports as numbers, ``text_people`` as text; rows without
+    a passport number are ignored. ``difference`` is ``only_json`` for people
+    that the text delivery lacks, ``only_csv`` for those that the other one
+    lacks, and ``birth_year`` if the distinct birth years differ. A passport
+    has at most one year for every four digits, so its list stays short.
+    """
+
+    def years(rows: DataFrame, passport: Column, name: str) -> DataFrame:
+        read = rows.select(passport.alias("passport"), birth_year("birth_date", policy).alias("_year"))
+        found = F.sort_array(F.collect_set("_year")).alias(name)
+        return read.where(F.col("passport").isNotNull()).groupBy("passport").agg(found)
+
+    # Both sides are grouped by passport already, so the join moves nothing.
+    both = years(people, F.col("passport"), "json_years").join(
+        years(text_people, passport_from_text("passport"), "csv_years"), "passport", "full"
+    )
+    difference = (
+        F.when(F.col("csv_years").isNull(), F.lit("only_json"))
+        .when(F.col("json_years").isNull(), F.lit("only_csv"))
+        .when(F.col("json_years") != F.col("csv_years"), F.lit("birth_year"))
+    )
+    none = F.array().cast("array<int>")
+    return both.select(
+        "passport", difference.alias("difference"), *[F.coalesce(c, none).alias(c) for c in ("json_years", "csv_years")]
+    ).where(F.col("difference").isNotNull())

@@ -13,7 +13,7 @@ import datetime
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,6 +46,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """The same rows, computed once, written under the shared root and read back.
+
+    The table outlives lost executors, and Spark knows its exact size.
+    """
+    path = fresh_path(frame.sparkSession, label)
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def current_year() -> int:
     """The clock's year, the default as-of year of the reports."""
     return datetime.date.today().year
