@@ -16,13 +16,14 @@ Per-batch work grows with the batch, not with the number of people:
    by batch id and publishes the six report rows of the batch.
 
 The state store and the source offsets live in the checkpoint, and every
-batch writes its totals and report under its own batch id, so a batch
-replayed after a failure reproduces the same files: nothing is lost or
-counted twice.
+batch writes its totals and report under its own batch id. A batch replayed
+after a failure finds what it has written before and leaves it, so nothing is
+lost, counted or logged twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -160,8 +161,11 @@ def start_report_stream(
     ``people`` is the static people table; ``fact_streams`` maps metric
     names to streaming fact frames. The report of batch ``k`` lands in
     ``<output_path>/reports/batch_id=k``; read the newest with
-    :func:`latest_report`. Restarting with the same paths resumes; a
-    checkpoint belongs to one method.
+    :func:`latest_report` and all of them with :func:`report_log`. Restarting
+    with the same paths resumes; a checkpoint belongs to one method. People are
+    read again only when the year, the bands or the date policy change. With
+    ``recompute`` that is fine at any restart; with ``incremental`` it is an
+    error, as people outside all bands have left no state.
 
     ``method="incremental"`` (the default) costs each batch work in
     proportion to the people it touches, through per-person state in
@@ -176,16 +180,7 @@ def start_report_stream(
     spark = people.sparkSession
     bands = resolve_bands(bands)
     metrics = list(fact_streams)
-    flags_path = f"{output_path}/people_flags"
-    if _read_if_present(spark, flags_path) is None:
-        flags = person_band_flags(people, bands, as_of_year, policy)
-        flags.select(
-            "passport",
-            F.lit(None).cast("int").alias("metric_ix"),
-            F.lit(None).cast("long").alias("n"),
-            F.lit(None).cast("double").alias("s"),
-            F.array(*[F.col(f"in_band_{b.order}") for b in bands]).alias("flags"),
-        ).write.parquet(flags_path)
+    flags_path = _written_flags(people, bands, as_of_year, policy, output_path, keep=method == "incremental")
     if method == "recompute":
         return _start_recompute(
             spark, flags_path, fact_streams, bands, output_path, checkpoint_path,
@@ -242,18 +237,16 @@ def start_report_stream(
                 (F.coalesce("people", F.lit(0)) + F.coalesce("d_cnt", F.lit(0))).alias("people"),
             )
         )
-        # A batch replayed after a failure rewrites the folders it wrote before.
-        here = f"{output_path}/totals/batch_id={batch_id}"
-        totals.coalesce(1).write.mode("overwrite").parquet(here)
-        stored = spark.read.parquet(here)
-        stored.select(
+        stored = _written_once(totals, f"{output_path}/totals/batch_id={batch_id}")
+        report = stored.select(
             "metric",
             "band_order",
             "band",
             F.when(F.col("people") > 0, F.col("total") / F.col("people"))
             .otherwise(F.lit(0.0))
             .alias("avg_value"),
-        ).coalesce(1).write.mode("overwrite").parquet(f"{output_path}/reports/batch_id={batch_id}")
+        )
+        _written_once(report, f"{output_path}/reports/batch_id={batch_id}")
 
     writer = deltas.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     if processing_time:
@@ -282,10 +275,7 @@ def _start_recompute(
             *[F.col("flags")[i].alias(f"in_band_{b.order}") for i, b in enumerate(bands)],
         )
         report = report_from_totals(flags, batch, metrics, bands)
-        # A batch replayed after a failure rewrites the folder it wrote before.
-        report.coalesce(1).write.mode("overwrite").parquet(
-            f"{output_path}/reports/batch_id={batch_id}"
-        )
+        _written_once(report, f"{output_path}/reports/batch_id={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -299,6 +289,48 @@ def _start_recompute(
     return writer.start()
 
 
+def _written_flags(
+    people: DataFrame, bands: Sequence[AgeBand], as_of_year: int, policy: str, output_path: str, keep: bool
+) -> str:
+    """Folder of the people's band flags for these settings, written unless a run before has done so.
+
+    Every attempt has a folder of its own, which counts once the list of
+    settings names it, so one that was cut off does no harm. With ``keep``
+    the settings of the first run must stay.
+    """
+    spark = people.sparkSession
+    settings = f"year {as_of_year}, {policy} dates, {[(b.order, b.min_age, b.max_age) for b in bands]}"
+    known = _read_if_present(spark, f"{output_path}/settings")
+    runs = {} if known is None else {row.settings: row.run for row in known.collect()}
+    if settings not in runs:
+        if keep and runs:
+            raise ValueError(f"this checkpoint was begun with {', '.join(runs)}; start a new one for {settings}")
+        runs[settings] = uuid.uuid4().hex
+        flags = person_band_flags(people, bands, as_of_year, policy)
+        flags.select(
+            "passport",
+            F.lit(None).cast("int").alias("metric_ix"),
+            F.lit(None).cast("long").alias("n"),
+            F.lit(None).cast("double").alias("s"),
+            F.array(*[F.col(f"in_band_{b.order}") for b in bands]).alias("flags"),
+        ).write.parquet(f"{output_path}/people_flags/run={runs[settings]}")
+        named = spark.createDataFrame([(settings, runs[settings])], "settings string, run string")
+        named.coalesce(1).write.mode("append").parquet(f"{output_path}/settings")
+    return f"{output_path}/people_flags/run={runs[settings]}"
+
+
+def _written_once(rows: DataFrame, path: str) -> DataFrame:
+    """Rows stored at ``path`` as one file, which appears whole or not at all; an earlier one stays."""
+    stored = _read_if_present(rows.sparkSession, path)
+    if stored is not None:
+        # A replayed batch must run all the same: that is what restores its state.
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        rows.coalesce(1).write.mode("append").parquet(path)
+        stored = rows.sparkSession.read.parquet(path)
+    return stored
+
+
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -334,3 +366,9 @@ def latest_report(spark: SparkSession, output_path: str) -> DataFrame:
     return reports.join(F.broadcast(newest), "batch_id").select(
         "metric", "band_order", "band", "avg_value"
     )
+
+
+def report_log(spark: SparkSession, output_path: str) -> DataFrame:
+    """The six rows of every micro-batch, with its ``batch_id``: how the report came about."""
+    reports = spark.read.parquet(f"{output_path}/reports")
+    return reports.select(F.col("batch_id").cast("long").alias("batch_id"), "metric", "band_order", "band", "avg_value")

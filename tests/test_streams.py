@@ -178,3 +178,57 @@ def test_people_flags_are_written_once(spark):
     final = report_stream.latest_report(spark, f"{work}/out").collect()
     expected = band_report(_people(spark), {"salary": _facts(spark, 30, 3)}, 2017).collect()
     assert same_rows(final, expected)
+
+
+def _report_run(spark, work, year, method="recompute", people=None):
+    report_stream.start_report_stream(
+        people or _people(spark),
+        {"salary": parquet_stream(spark, f"{work}/in", FACTS)},
+        year,
+        f"{work}/out",
+        f"{work}/checkpoint",
+        method=method,
+    ).awaitTermination()
+    return report_stream.latest_report(spark, f"{work}/out").collect()
+
+
+def test_report_follows_a_changed_year(spark, tmp_path):
+    facts = _facts(spark, 40, 3)
+    facts.where("id < 200").coalesce(1).write.parquet(f"{tmp_path}/in")
+    _report_run(spark, tmp_path, 2017)
+    facts.where("id >= 200").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    later = _report_run(spark, tmp_path, 2019)
+    assert same_rows(later, band_report(_people(spark), {"salary": facts}, 2019).collect())
+    assert not same_rows(later, band_report(_people(spark), {"salary": facts}, 2017).collect())
+
+
+def test_incremental_report_refuses_a_changed_year(spark, tmp_path):
+    _facts(spark, 10, 3).coalesce(1).write.parquet(f"{tmp_path}/in")
+    _report_run(spark, tmp_path, 2017, "incremental")
+    with pytest.raises(ValueError, match="2017"):
+        _report_run(spark, tmp_path, 2018, "incremental")
+
+
+def test_report_starts_after_an_interrupted_start(spark, tmp_path):
+    facts = _facts(spark, 40, 3)
+    facts.coalesce(1).write.parquet(f"{tmp_path}/in")
+    broken = _people(spark).withColumn("birth_date", F.when(F.col("passport") == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("birth_date")))
+    with pytest.raises(Exception, match="lost"):
+        _report_run(spark, tmp_path, 2017, people=broken)
+    assert same_rows(_report_run(spark, tmp_path, 2017), band_report(_people(spark), {"salary": facts}, 2017).collect())
+
+
+@pytest.mark.parametrize("method", ["incremental", "recompute"])
+def test_replayed_batch_is_logged_once(spark, tmp_path, method):
+    facts = _facts(spark, 40, 3)
+    for part in ("id < 200", "false", "id >= 200"):
+        facts.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        _report_run(spark, tmp_path, 2017, method)
+    log = report_stream.report_log(spark, f"{tmp_path}/out").collect()
+    assert sorted(r.batch_id for r in log) == [0] * 3 + [1] * 3 + [2] * 3
+    # As if the last run had stopped after publishing, before the checkpoint knew.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink()
+    final = _report_run(spark, tmp_path, 2017, method)
+    assert same_rows(report_stream.report_log(spark, f"{tmp_path}/out").collect(), log)
+    assert same_rows(final, band_report(_people(spark), {"salary": facts}, 2017).collect())
