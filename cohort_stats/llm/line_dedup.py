@@ -3,14 +3,16 @@
 An exact set-similarity join over the words of lines. Words are numbered so
 that rare ones come first. Two lines as similar as asked share a word among the
 first few of each, so only lines that share such a word are compared, and only
-if their lengths and the word's places allow the similarity. Equal lines count
-once in all of this. Words are compared by 32-bit hashes. They are counted and
-numbered in arrays; grouping, joins and the final comparison are DataFrame
-operations.
+if their lengths, the word's places and the parities of their words allow the
+similarity. Equal lines count once in all of this. Hashes of words only find
+the pairs: every match is confirmed on the words themselves, which are fetched
+for the lines of such pairs alone. Words are counted and numbered in arrays;
+grouping, joins and the comparison are DataFrame operations.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_stats.llm.shingles import IN_WORD
-from cohort_stats.llm.storage import written
+from cohort_stats.llm.storage import discard, written
 from cohort_stats.llm.text_arrays import blocks, hash_spans, lower_ascii, text_bytes, with_columns, word_spans
 
 SIMILARITY = 80
@@ -102,45 +104,55 @@ def _parities(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64)
 
 
-def _similar(pairs: DataFrame, words: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of lines that are similar by all their words."""
-    # Both joins read the words in the same order, so Spark deals them out once.
-    own = words.select("doc", "no", "words")
-    at = lambda side, suffix: (F.col(f"{side}.doc") == F.col(f"pair.doc{suffix}")) & (F.col(f"{side}.no") == F.col(f"pair.no{suffix}"))
-    both = pairs.alias("pair").join(own.alias("b"), at("b", "")).join(own.alias("a"), at("a", "_a"))
-    common, total = F.size(F.array_intersect("a.words", "b.words")), F.size("a.words") + F.size("b.words")
-    return both.where(100 * common >= similarity * (total - common)).select("pair.doc", "pair.no")
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """``doc`` and ``no`` of the later lines of all pairs that are similar by their words."""
+    ends = pairs.select("doc", "no").union(pairs.select("doc_a", "no_a"))
+    wanted = ends.groupBy("doc").agg(F.collect_set("no").alias("numbers"))
+    split = F.split("text", "\n")
+    said = texts.join(wanted, "doc").select("doc", F.explode(F.arrays_zip("numbers", F.transform("numbers", lambda no: F.get(split, no)).alias("line"))).alias("own"))
+    lower = F.translate("own.line", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_distinct(F.array_remove(F.split(lower, r"\s+"), ""))
+    said = written(said.select("doc", F.col("own.numbers").alias("no"), words.alias("words")).dropDuplicates(["doc", "no"]))
+    both = pairs.join(said, ["doc", "no"]).join(said.toDF("doc_a", "no_a", "words_a"), ["doc_a", "no_a"])
+    common, total = F.size(F.array_intersect("words", "words_a")), F.size("words") + F.size("words_a")
+    found = written(both.where(100 * common >= similarity * (total - common)).select("doc", "no").distinct())
+    discard(said)
+    return found
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc`` and ``repeats``, the numbers of all lines to remove, for each document that has any."""
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("text IS NOT NULL AND doc IS NOT NULL")
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts))
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.col("line").rlike(r"\S"))
     own = [F.xxhash64("line").alias("key"), F.hash("line").alias("check")]
 
     def numbered(column: pa.Array) -> list:
         numbers, firsts = _numbered(column, classes.value)
-        return [np.diff(firsts).astype(np.int32), _lists(numbers.astype(np.int32), firsts), _parities(numbers, firsts)]
+        sizes = np.diff(firsts)
+        # The rarest words: similar lines share one of so many.
+        most = np.minimum(sizes, sizes + (-sizes * similarity) // 100 + 1)
+        rank = np.arange(len(numbers)) - np.repeat(firsts[:-1], sizes)
+        rare = numbers.astype(np.int32)[rank < np.repeat(most, sizes)]
+        return [sizes.astype(np.int32), _lists(rare, np.concatenate(([0], np.cumsum(most)))), _parities(numbers, firsts)]
 
     # Equal lines as one row, with the place of the first.
-    added = "n int, words array<int>, parity bigint"
+    added = "n int, rare array<int>, parity bigint"
     found = with_columns(lines.select("*", *own), "line", added, numbered, ["key", "check", "doc", "no"]).where(F.col("n") >= least_words)
-    told = ["n", "words", "parity"]
+    told = ["n", "rare", "parity"]
     distinct = found.groupBy("key", "check").agg(F.min(F.struct("doc", "no")).alias("first"), *(F.first(c).alias(c) for c in told))
     distinct = written(distinct.select("key", "check", "first.doc", "first.no", *told))
-    words = distinct.drop("key", "check")
 
     # Large groups of similar lines share one of their rarest words with the earliest of the group.
     seen, ends = ["doc", "no", "n", "parity", "reach"], ["doc", "no", "doc_a", "no_a"]
-    rare = F.expr(f"slice(words, 1, n - ceil(n * {similarity} / 100) + 1)").alias("rare")
-    prefixes = distinct.select("doc", "no", "n", "parity", rare)
+    prefixes = distinct.select("doc", "no", *told)
     reach = (F.col("n") - F.col("place")).alias("reach")
     rarest = prefixes.select("*", F.posexplode(F.slice("rare", 1, RAREST)).alias("place", "word")).select("doc", "no", "n", "parity", reach, "word")
     earliest = rarest.groupBy("word").agg(F.min(F.struct(*seen)).alias("a"), F.count("*").alias("holders")).where("holders > 1")
     near = rarest.join(earliest.select("word", *(F.col(f"a.{c}").alias(f"{c}_a") for c in seen)), "word")
     near = written(near.where(_can_match(similarity)).select(*ends).distinct())
-    matched = written(_similar(near, words, similarity).distinct())
+    matched = _similar(near, texts, similarity)
+    discard(near)
 
     # The others are compared with all earlier lines that share any word of the prefix. Both sides
     # of the join have the same columns, so Spark deals them out once.
@@ -149,14 +161,17 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     held = held.select("doc", "no", "n", "parity", F.when(F.col("matched"), -reach).otherwise(reach).alias("reach"), "word")
     holders = held.select("word", *(F.col(c).alias(f"{c}_a") for c in seen))
     pairs = written(held.join(holders, "word").where(_can_match(similarity)).select(*ends).distinct())
-    matched = matched.union(_similar(pairs, words, similarity)).distinct().withColumn("matched", F.lit(True))
+    more = _similar(pairs, texts, similarity)
+    discard(pairs)
 
     # Every line equal to a removed one goes, and every line equal to an earlier one.
     firsts = distinct.select("key", "check", F.col("doc").alias("first_doc"), F.col("no").alias("first_no"))
-    gone = firsts.join(matched.toDF("first_doc", "first_no", "matched"), ["first_doc", "first_no"], "left")
+    gone = firsts.join(matched.union(more).select(F.col("doc").alias("first_doc"), F.col("no").alias("first_no"), F.lit(True).alias("matched")), ["first_doc", "first_no"], "left")
     again = lines.select("doc", "no", *own).join(gone, ["key", "check"])
     again = again.where("matched OR doc != first_doc OR no != first_no")
-    return again.groupBy("doc").agg(F.collect_set("no").alias("repeats"))
+    repeats = written(again.groupBy("doc").agg(F.collect_set("no").alias("repeats")))
+    discard(distinct, matched, more)
+    return repeats
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -174,10 +189,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     split = F.array(F.split(text, "\n"))  # as the only element of an array, a lambda can name it and it is split once
 
     def others(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__repeats")
         return F.array_join(F.transform(numbers, lambda no: lines[no]), "\n")
 
-    out = docs.drop("lines_removed").join(found.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left")
-    changed = F.when(F.col("repeats").isNull(), F.col(text)).otherwise(F.transform(split, others)[0])
-    removed = F.when(F.col("repeats").isNull(), 0).otherwise(F.size("repeats"))
-    return out.withColumns({text: changed, "lines_removed": removed}).drop("__doc", "repeats")
+    out = docs.drop("lines_removed").join(found.toDF("__doc", "__repeats"), F.col(key) == F.col("__doc"), "left")
+    changed = F.when(F.col("__repeats").isNull(), F.col(text)).otherwise(F.transform(split, others)[0])
+    removed = F.when(F.col("__repeats").isNull(), 0).otherwise(F.size("__repeats"))
+    return out.withColumns({text: changed, "lines_removed": removed}).drop("__doc", "__repeats")

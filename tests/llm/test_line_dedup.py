@@ -46,6 +46,15 @@ def test_short_lines_and_lines_without_spaces(spark):
     assert [(r.text, r.lines_removed) for r in found] == [(docs[0][1], 0), ("New here\n\nMenus", 3)]
 
 
+def test_words_with_equal_hashes_are_different(spark):
+    # The hashes of these words agree in the bits by which lines are found.
+    docs = [(1, "375009870854"), (2, "838012548210"), (3, "375009870854")]
+    frame = spark.createDataFrame([(*d, [1], "x") for d in docs], "doc_id int, text string, repeats array<int>, line string")
+    found = without_repeated_lines(frame).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["375009870854", "838012548210", ""]
+    assert all(r.repeats == [1] and r.line == "x" for r in found)
+
+
 def test_copied_documents_go(spark):
     text = "Contents\n\nA line of more than five different words\n\t\nThe end"
     docs = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, "\n", 0)], "doc_id int, text string, n_chars int")
