@@ -104,18 +104,28 @@ def _parities(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64)
 
 
+def _words(line: str) -> Column:
+    """The different words of a line, with A-Z as a-z."""
+    lower = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.array_remove(F.split(lower, r"\s+"), ""))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """``doc`` and ``no`` of the later lines of all pairs that are similar by their words."""
     ends = pairs.select("doc", "no").union(pairs.select("doc_a", "no_a"))
     wanted = ends.groupBy("doc").agg(F.collect_set("no").alias("numbers"))
     split = F.split("text", "\n")
     said = texts.join(wanted, "doc").select("doc", F.explode(F.arrays_zip("numbers", F.transform("numbers", lambda no: F.get(split, no)).alias("line"))).alias("own"))
-    lower = F.translate("own.line", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_distinct(F.array_remove(F.split(lower, r"\s+"), ""))
-    said = written(said.select("doc", F.col("own.numbers").alias("no"), words.alias("words")).dropDuplicates(["doc", "no"]))
-    both = pairs.join(said, ["doc", "no"]).join(said.toDF("doc_a", "no_a", "words_a"), ["doc_a", "no_a"])
-    common, total = F.size(F.array_intersect("words", "words_a")), F.size("words") + F.size("words_a")
-    found = written(both.where(100 * common >= similarity * (total - common)).select("doc", "no").distinct())
+    said = written(said.select("doc", F.col("own.numbers").alias("no"), "own.line").dropDuplicates(["doc", "no"]))
+    both = pairs.join(said, ["doc", "no"]).join(said.toDF("doc_a", "no_a", "line_a"), ["doc_a", "no_a"])
+    # Lines travel as text, which is smaller than their words.
+    # As the only element of an array, the words of a pair have a name in the lambda and are found once.
+    words = F.array(F.struct(_words("line").alias("b"), _words("line_a").alias("a")))
+
+    def enough(pair: Column) -> Column:
+        return F.size(F.array_intersect(pair["a"], pair["b"])) * (100 + similarity) >= similarity * (F.size(pair["a"]) + F.size(pair["b"]))
+
+    found = written(both.where(F.exists(words, enough)).select("doc", "no").distinct())
     discard(said)
     return found
 
