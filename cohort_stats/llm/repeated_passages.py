@@ -37,7 +37,7 @@ LENGTH = 400
 PIECE = 2_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_ID = ["id_a", "id_b"]
+_ID = ["__id_a", "__id_b"]
 
 
 def _least_within(values: np.ndarray, width: int) -> np.ndarray:
@@ -96,7 +96,7 @@ def _parsed(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
     names = [*_ID, "core", "around", "start", "count"]
-    return texts.select(*_ID, "text").mapInArrow(parse, "id_a bigint, id_b int, core bigint, around bigint, start int, count int")
+    return texts.select(*_ID, "text").mapInArrow(parse, "__id_a bigint, __id_b int, core bigint, around bigint, start int, count int")
 
 
 def _strings(texts: DataFrame, length: int) -> DataFrame:
@@ -120,7 +120,7 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*ids, pa.array(place.astype(np.int32)), pa.array(single), pa.array(string)], names)
 
     names = [*_ID, "start", "single", "string"]
-    return texts.mapInArrow(hashes, "id_a bigint, id_b int, start int, single boolean, string bigint")
+    return texts.mapInArrow(hashes, "__id_a bigint, __id_b int, start int, single boolean, string bigint")
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, keep: list[str] | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     ``kept`` is binary, since a cut may fall inside a character. Columns of
     ``docs`` with one of the new names are replaced.
     """
-    ids = [F.xxhash64(key, text).alias("id_a"), F.hash(text).alias("id_b")]
+    ids = [F.xxhash64(key, text).alias("__id_a"), F.hash(text).alias("__id_b")]
     kept = [c for c in (keep or docs.columns) if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
     texts = docs.select(*ids, F.col(text).alias("text"))
     place = F.struct(*_ID, "start")
@@ -151,7 +151,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     shared = written(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1"))
     again = strings.where("single").join(shared, "string")
     starts = repeated.where("same > 1").select(*_ID, "start", "count").union(again.select(*_ID, "start", F.lit(1).alias("count")))
-    found = starts.groupBy(*_ID).agg(F.collect_list(F.struct("start", "count")).alias("starts"))
+    found = starts.groupBy(*_ID).agg(F.collect_list(F.struct("start", "count")).alias("__starts"))
 
     def cut(column: pa.Array, lists: pa.Array) -> list:
         data, offsets = text_bytes(column)
@@ -175,4 +175,4 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         return [np.diff(offsets), removed, np.diff(spans[offsets]), pa.array(rest, pa.binary())]
 
     whole = docs.select(*kept, F.col(text).alias("__whole"), *ids).join(found, _ID, "left")
-    return with_columns(whole, "__whole", "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", cut, kept, reads=["starts"])
+    return with_columns(whole, "__whole", "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", cut, kept, reads=["__starts"])

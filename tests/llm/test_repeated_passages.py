@@ -24,12 +24,13 @@ def test_equals_brute_force(spark, length):
     texts = ["".join(rng.choice([some(rng.randint(0, length)), rng.choice(shared)]) for _ in range(rng.randint(0, 6))) for _ in range(120)]
     texts += [None, "", "a" * (length - 1), "b" * length, "c" * (length + 1), "ab" * length, texts[5], shared[0], shared[1][: length - 1]]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(3, texts[3], "clash")]
-    docs = spark.createDataFrame(rows, "doc_id int, text string, kept string")
+    docs = spark.createDataFrame(rows, "doc_id int, text string, kept string").selectExpr("*", "kept AS id_a", "kept AS starts", "kept AS open")
     found = without_repeated_passages(docs, length=length).collect()
     data = [(t or "").encode() for _, t, _ in rows]
     strings = Counter(t[i : i + length] for t in data for i in range(len(t) - length + 1))
     assert len(found) == len(rows)
     for row in found:
+        assert row.id_a == row.starts == row.open == "clash"
         text = (texts[row.doc_id] or "").encode()
         kept, spans = expected(text, strings, length)
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(text), len(text) - len(kept), spans, kept)
