@@ -7,6 +7,7 @@ documents in ascending key order, with these columns:
   the number of ids that this part holds before the block;
 * ``keys``, ``sizes``: of every document its key and number of ids, as
   little-endian 64-bit and 32-bit integers;
+* ``unkeyed``: how many documents at the head of the block have a null key;
 * ``vocabulary``: the ids that occur, most frequent first, as 32-bit integers;
 * ``control``, ``data``: the place of each id in ``vocabulary``, in one to four
   bytes. ``control`` holds the byte lengths less one, four to a byte, lowest
@@ -15,12 +16,15 @@ documents in ascending key order, with these columns:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +36,7 @@ from cohort_stats.llm.text_arrays import blocks
 #: Text bytes of a block.
 BLOCK_BYTES = 2_000_000
 
-_COLUMNS = "shard int, before bigint, n_ids bigint, keys binary, sizes binary, vocabulary binary, control binary, data binary"
+_COLUMNS = "shard int, before bigint, n_ids bigint, unkeyed int, keys binary, sizes binary, vocabulary binary, control binary, data binary"
 _PLACES = np.arange(4)
 #: Byte lengths of the four values that a control byte describes.
 _LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
@@ -62,20 +66,55 @@ def unpack(vocabulary: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
     return np.frombuffer(vocabulary, "<u4")[values.view("<u4").reshape(-1)]
 
 
+class TextEncoder:
+    """Ids of texts by a byte-level tokenizer in its JSON form.
+
+    Chunks of a text are encoded one by one, but special tokens are found in
+    whole texts only. With ``special`` false their strings are ordinary text.
+    """
+
+    def __init__(self, definition: str, special: bool = True):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = not special
+        tokens = [t["content"] for t in json.loads(definition).get("added_tokens") or () if special or not t["special"]]
+        self.whole = "|".join(map(re.escape, tokens))
+        self.chunks = ChunkEncoder(self._encode, punctuation=True)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and each text's first (with the total at the end)."""
+        if not self.whole:
+            return self.chunks.ids_of(texts)
+        apart = pc.match_substring_regex(texts, self.whole).fill_null(False)
+        rows = np.flatnonzero(apart.to_numpy(zero_copy_only=False))
+        if not len(rows):
+            return self.chunks.ids_of(texts)
+        ids, firsts = self.chunks.ids_of(pc.if_else(apart, "", texts))
+        found = self._encode(texts.take(pa.array(rows)).to_pylist())
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[rows] = [len(own) for own in found]
+        ids = np.insert(ids, np.repeat(firsts[rows], sizes[rows]), np.concatenate(found))
+        return ids, firsts + np.concatenate(([0], np.cumsum(sizes)))
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
+def _encoder(definition: str, special: bool) -> TextEncoder:
     """Kept from task to task, with the chunks it knows."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return ChunkEncoder(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)], punctuation=True)
+    return TextEncoder(definition, special)
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
+def write_token_files(
+    docs: DataFrame, tokenizer: str, path: str, end_id: int, key: str = "doc_id", text: str = "text", special_tokens: bool = True
+) -> None:
     """Writes the ids of all texts, each followed by ``end_id``, in ascending key order.
 
     ``tokenizer`` is the path of a byte-level tokenizer in the JSON form of the
     tokenizers library, read on the driver. Null texts count as empty and have
-    the end id only. Equal keys follow each other; null keys are not allowed.
+    the end id only. Equal keys follow each other, and null keys come first.
+    Strings of special tokens in a text get their ids, as the library does by
+    default; without ``special_tokens`` they are ordinary text.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -86,13 +125,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, k
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, before, encoder = TaskContext.get().partitionId(), 0, _encoder(shared.value)
+        shard, before, encoder = TaskContext.get().partitionId(), 0, _encoder(shared.value, special_tokens)
         for block in blocks(batches, "text", BLOCK_BYTES):
             ids, firsts = encoder.ids_of(block.column("text"))
             ids = np.insert(ids, firsts[1:], end_id)
             sizes = (np.diff(firsts) + 1).astype("<u4")
-            keys = block.column("key").to_numpy().astype("<i8")
-            row = [shard, before, len(ids), keys.tobytes(), sizes.tobytes(), *pack(ids)]
+            keys = block.column("key").fill_null(0).to_numpy().astype("<i8")
+            row = [shard, before, len(ids), block.column("key").null_count, keys.tobytes(), sizes.tobytes(), *pack(ids)]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True))], types)
             before += len(ids)
 
@@ -124,7 +163,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 offsets = pa.py_buffer((ends * 4).astype(np.int32))
                 values = pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(ids.astype("<u4"))])
-                columns = [pa.array(np.frombuffer(row["keys"], "<i8")), pa.array(ends[:-1] + row["before"] + starts[row["shard"]]), pa.array(sizes), values]
+                keys = pa.array(np.frombuffer(row["keys"], "<i8"), mask=np.arange(len(sizes)) < row["unkeyed"])
+                columns = [keys, pa.array(ends[:-1] + row["before"] + starts[row["shard"]]), pa.array(sizes), values]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "start", "n_tokens", "ids"])
 
     return table.mapInArrow(decode, "key bigint, start bigint, n_tokens bigint, ids binary")

@@ -33,14 +33,16 @@ def test_packed_ids_come_back():
         assert (token_files.unpack(*token_files.pack(ids), len(ids)) == ids).all()
 
 
-def test_token_files_equal_the_library(spark, folder):
+@pytest.mark.parametrize("special", [True, False])
+def test_token_files_equal_the_library(spark, folder, special):
     path = os.path.join(folder, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    if not special:
+        tokenizer.encode_special_tokens = True
     texts = strange_texts(3000) + [None]
     docs = spark.createDataFrame([(7 * i % 10007, t, "clash") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
     out = fresh_path(spark, "tokens")
-    token_files.write_token_files(docs.repartition(5), path, out, end_id=2)
+    token_files.write_token_files(docs.repartition(5), path, out, end_id=2, special_tokens=special)
     found = token_files.read_token_files(spark, out).orderBy("key").collect()
     start = 0
     for row, (key, text) in zip(found, sorted((7 * i % 10007, t) for i, t in enumerate(texts)), strict=True):
@@ -50,6 +52,17 @@ def test_token_files_equal_the_library(spark, folder):
         start += len(ids)
 
 
+def test_null_keys_come_first(spark, folder):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(5, "five"), (None, "none"), (-3, "minus"), (None, None), (5, "five")], "doc_id int, text string")
+    out = fresh_path(spark, "tokens")
+    token_files.write_token_files(docs, path, out, end_id=2)
+    found = token_files.read_token_files(spark, out).orderBy("start").collect()
+    assert [row.key for row in found] == [None, None, -3, 5, 5]
+    wanted = [[2], *([*Tokenizer.from_file(path).encode(t).ids, 2] for t in ("none", "minus", "five", "five"))]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == wanted
+
+
 def test_no_documents(spark, folder):
     docs = spark.createDataFrame([], "doc_id int, text string")
     out = fresh_path(spark, "tokens")
