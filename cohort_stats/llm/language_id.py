@@ -9,10 +9,12 @@ documents of that language usually are is marked as rejected.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,8 +26,10 @@ ORDER = 4
 UNKNOWN = "und"
 #: Labelled documents per language, about: so many to count n-grams in, and as many again to calibrate on.
 SAMPLE_ROWS = 400
-#: Languages to learn at most, the most frequent ones.
-MOST_LANGUAGES = 500
+#: Languages whose probabilities of a block's n-grams are held at a time.
+LANGUAGES_AT_A_TIME = 16
+#: Languages with fewer labelled documents are learned from all of them and reject nothing.
+FEW_ROWS = 10
 #: Absolute discount of the Kneser-Ney estimate.
 DISCOUNT = 0.75
 #: A rejected text lies this many times further from its language's median than nine in ten calibration documents.
@@ -147,8 +151,11 @@ class LanguageModels:
             return np.zeros((len(texts), len(self.models))), sizes
         _, where, rows = np.unique(_hash(windows), return_index=True, return_inverse=True)
         grams = windows[where]
-        table = np.stack([m.log_probabilities(grams) for m in self.models], axis=1)
-        return -row_sums(table[rows], firsts) / np.maximum(sizes, 1)[:, None], sizes
+        sums = []
+        for at in range(0, len(self.models), LANGUAGES_AT_A_TIME):
+            table = np.stack([m.log_probabilities(grams) for m in self.models[at : at + LANGUAGES_AT_A_TIME]], axis=1)
+            sums.append(row_sums(table[rows], firsts))
+        return -np.concatenate(sums, axis=1) / np.maximum(sizes, 1)[:, None], sizes
 
     def classify(self, texts: pa.Array) -> list:
         """Language, score and rejection of each text."""
@@ -172,8 +179,8 @@ class LanguageModels:
 def _sampled(docs: DataFrame, key: str, label: str, rows: int) -> DataFrame:
     """About ``rows`` documents of each language, chosen by a hash of their key."""
     labelled = docs.where(F.col(label).isNotNull())
-    shares = labelled.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("__share"), F.count("*").alias("__n"))
-    shares = F.broadcast(shares.orderBy(F.desc("__n"), label).limit(MOST_LANGUAGES).drop("__n"))
+    # One number for each language, much less than the models that every task needs anyway.
+    shares = F.broadcast(labelled.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("__share"), F.count("*").alias("__n")))
     chance = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_003)) / 1_000_003.0
     return labelled.withColumn("__chance", chance).join(shares, label).where("__chance < __share")
 
@@ -187,7 +194,7 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     are no languages, and every text is unknown.
     """
     chosen = _sampled(docs.select(key, text, label), key, label, 2 * sample_rows).select(
-        F.col(label).cast("string").alias("label"), F.col(text).alias("text"), (F.col("__chance") < F.col("__share") / 2).alias("counted")
+        F.col(label).cast("string").alias("label"), F.col(text).alias("text"), ((F.col("__chance") < F.col("__share") / 2) | (F.col("__n") < FEW_ROWS)).alias("counted")
     )
     names = [f"c{i}" for i in range(ORDER)]
 
@@ -204,12 +211,16 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
             )
 
     counted = chosen.where("counted").mapInArrow(count, "label string, " + ", ".join(f"{c} int" for c in names) + ", n bigint")
-    table = counted.groupBy("label", *names).agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(table["label"].unique())
-    models = []
-    for language in languages:
-        part = table[table["label"] == language].sort_values(names)
-        models.append(CharacterModel(part[names].to_numpy(np.uint32), part["n"].to_numpy()))
+
+    def build(label: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(names)
+        model = CharacterModel(part[names].to_numpy(np.uint32), part["n"].to_numpy())
+        return pd.DataFrame({"label": [label[0]], "model": [pickle.dumps(model)]})
+
+    counts = counted.groupBy("label", *names).agg(F.sum("n").alias("n"))
+    built = dict(map(tuple, counts.groupBy("label").applyInPandas(build, "label string, model binary").collect()))
+    languages = sorted(built)
+    models = [pickle.loads(built.pop(language)) for language in languages]
     out = LanguageModels(languages, models, np.zeros(len(models)), np.full(len(models), np.inf))
     if languages:
         _calibrate(out, chosen.where("NOT counted"))
@@ -223,21 +234,19 @@ def _calibrate(models: LanguageModels, held: DataFrame) -> None:
     out, and the spread of nine in ten stands for all, as a few of the others
     may be in a language that has no model.
     """
-    languages = models.languages
+    number = {language: i for i, language in enumerate(models.languages)}
 
-    def measure(texts: pa.Array) -> list:
+    def measure(texts: pa.Array, labels: pa.Array) -> list:
         entropies, sizes = models.cross_entropies(texts)
-        return [pa.array(entropies.tolist(), pa.list_(pa.float64())), sizes]
-
-    seen = with_columns(held, "text", "entropies array<double>, size bigint", measure, ["label"]).where("size > 0").toPandas()
-    seen["best"] = [languages[np.argmin(x)] for x in seen["entropies"]]
-    for i, language in enumerate(languages):
-        own = seen[(seen["label"] == language) & (seen["best"] == language)]
-        if len(own):
-            values = np.array([x[i] for x in own["entropies"]])
-            models.means[i] = np.median(values)
-            spread = np.quantile(abs(values - models.means[i]) * np.sqrt(np.minimum(own["size"], 400)), 0.9)
-            models.excess[i] = REJECT_SLACK * max(spread, 1.0)
+        # A language whose sample has no countable text has no model.
+        own = np.array([number.get(label, -1) for label in labels.to_pylist()], np.int64)
+        return [own, entropies.argmin(axis=1), entropies[np.arange(len(own)), own], sizes]
+
+    seen = with_columns(held, "text", "own bigint, best bigint, entropy double, size bigint", measure, [], reads=["label"])
+    for i, part in seen.where("size > 0 AND own = best").toPandas().groupby("own"):
+        models.means[i] = part["entropy"].median()
+        spread = np.quantile(abs(part["entropy"] - models.means[i]) * np.sqrt(np.minimum(part["size"], 400)), 0.9)
+        models.excess[i] = REJECT_SLACK * max(spread, 1.0)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "text", keep: list[str] | None = None) -> DataFrame:

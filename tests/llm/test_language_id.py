@@ -25,6 +25,15 @@ def test_learns_and_predicts(spark):
     assert odd[903][0] == "aa"
 
 
+def test_learns_every_label(spark):
+    # Made-up languages, each with letters of its own.
+    text = lambda i, n: " ".join(chr(0x4E00 + 5 * i + (n + k) % 5) + chr(0x4E00 + 5 * i + k % 5) for k in range(12))
+    docs = spark.createDataFrame([(4 * i + n, text(i, n), f"l{i:03}") for i in range(530) for n in range(4)], "doc_id int, text string, lang string")
+    models = li.learn_languages(docs)
+    assert len(models.languages) == 530
+    assert li.identify_languages(docs, models).where("lang_pred <> lang OR lang_rejected").count() == 0
+
+
 def test_rejects_what_no_model_expects(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, sentence(lang, 40, rng), lang) for i in range(100) for lang in WORDS], "doc_id int, text string, lang string")
