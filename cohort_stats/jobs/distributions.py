@@ -8,13 +8,7 @@ from cohort_stats.jobs import sql_parts, tables
 from cohort_stats.plans import distribution as plans
 from cohort_stats.session import resolve_year
 
-_MEMBERS = f"""
-bands AS ({sql_parts.COMPAT_BANDS}),
-members AS (
-  SELECT DISTINCT y.passport, b.band_order
-  FROM (SELECT passport, {{as_of_year}} - {sql_parts.LENIENT_YEAR} AS age FROM citizens WHERE passport IS NOT NULL) y
-  JOIN bands b ON {sql_parts.IN_BAND}
-),
+_MEMBERS = f"""{sql_parts.BAND_MEMBERS},
 means AS (SELECT metric, passport_number, avg(amount) AS m FROM ({sql_parts.BOTH_FACTS}) GROUP BY ALL)"""
 
 # The quartiles of people's means; each is the smallest mean that enough people do not exceed.

@@ -74,16 +74,7 @@ AGE_BAND_REPORT_CSV_PEOPLE_SQL = sql_parts.report_sql(
 )
 
 # The report over the fact collections after the change log has been applied.
-AGE_BAND_REPORT_AFTER_CHANGES_SQL = sql_parts.report_sql(
-    facts="""
-SELECT metric, id, passport_number, month, amount FROM (
-  SELECT *, row_number() OVER (PARTITION BY metric, id ORDER BY prio DESC, seq DESC) AS rn FROM (
-    SELECT metric, id, passport_number, month, amount, seq, 1 AS prio FROM fact_changes
-    UNION ALL SELECT 'salary', id, passport_number, month, amount, NULL, 0 FROM salary
-    UNION ALL SELECT 'trips', id, passport_number, month, amount, NULL, 0 FROM trips
-  )
-) WHERE rn = 1"""
-)
+AGE_BAND_REPORT_AFTER_CHANGES_SQL = sql_parts.report_sql(facts=sql_parts.CHANGED_FACTS)
 
 # The report with its bands read from the stored compat preset.
 AGE_BAND_REPORT_TABLE_BANDS_SQL = sql_parts.report_sql(

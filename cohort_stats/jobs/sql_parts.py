@@ -44,6 +44,25 @@ BOTH_FACTS = (
     "SELECT 'salary' AS metric, * FROM salary UNION ALL SELECT 'trips' AS metric, * FROM trips"
 )
 
+# Both fact tables after the change log: the latest change of a key stands for its record.
+CHANGED_FACTS = """
+SELECT metric, id, passport_number, month, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric, id ORDER BY prio DESC, seq DESC) AS rn FROM (
+    SELECT metric, id, passport_number, month, amount, seq, 1 AS prio FROM fact_changes
+    UNION ALL SELECT 'salary', id, passport_number, month, amount, NULL, 0 FROM salary
+    UNION ALL SELECT 'trips', id, passport_number, month, amount, NULL, 0 FROM trips
+  )
+) WHERE rn = 1"""
+
+# The people of each band, as the first parts of a WITH clause.
+BAND_MEMBERS = f"""
+bands AS ({COMPAT_BANDS}),
+members AS (
+  SELECT DISTINCT y.passport, b.band_order
+  FROM (SELECT passport, {{as_of_year}} - {LENIENT_YEAR} AS age FROM citizens WHERE passport IS NOT NULL) y
+  JOIN bands b ON {IN_BAND}
+)"""
+
 
 def bind(sql: str, **params: object) -> str:
     """Fill ``{name}`` placeholders with literal values (numbers only)."""

@@ -63,6 +63,18 @@ def person_band_flags(
     )
 
 
+def band_people(
+    people: DataFrame, bands: Sequence[AgeBand], as_of_year: int, policy: str = LENIENT
+) -> DataFrame:
+    """``passport, band_order, band`` for each band a passport reaches, partitioned by passport."""
+    reached = [
+        F.when(F.col(_flag(b)), F.struct(F.lit(b.order).cast("int").alias("band_order"), F.lit(b.label).alias("band")))
+        for b in bands
+    ]
+    flags = person_band_flags(people, bands, as_of_year, policy)
+    return flags.select("passport", F.inline(F.array_compact(F.array(*reached))))
+
+
 def person_fact_totals(
     tagged: DataFrame, metrics: Sequence[str], by: Mapping[str, Column] | None = None
 ) -> DataFrame:
