@@ -2,9 +2,8 @@
 
 The model file is read directly: its pieces, scores and settings become a BPE
 or unigram tokenizer with the same normaliser, white-space marker and byte
-fallback. The ids returned are those of the sentencepiece library. The tokenizer
-encodes the same chunks beside it, and a warning says where the two differ, as
-they can in runs of more than 16 spaces.
+fallback. Its ids are returned. The sentencepiece library encodes the same pieces
+of text beside it, and a warning says if the two ever differ.
 """
 
 from __future__ import annotations
@@ -116,13 +115,14 @@ class PieceModel:
             out = Tokenizer(models.Unigram(scores, unknown, self.byte_fallback))
         else:
             ids = {piece: i for i, (piece, _, kind) in enumerate(self.pieces) if kind in (NORMAL, USER_DEFINED)}
+            # Runs of spaces share one score. Longer ones first lets them grow from the left, as ties are settled.
             merges = [
-                (-self.pieces[i][1], ids[piece[:cut]], ids[piece[cut:]])
+                (-self.pieces[i][1], -len(piece), ids[piece[:cut]], ids[piece[cut:]])
                 for piece, i in ids.items()
                 for cut in range(1, len(piece))
                 if piece[:cut] in ids and piece[cut:] in ids
             ]
-            pairs = [(names[a], names[b]) for _, a, b in sorted(merges)]
+            pairs = [(names[a], names[b]) for _, _, a, b in sorted(merges)]
             vocabulary = {piece: i for i, piece in enumerate(names)}
             unknown_name = None if unknown is None else names[unknown]
             out = Tokenizer(models.BPE(vocabulary, pairs, unk_token=unknown_name, fuse_unk=True, byte_fallback=self.byte_fallback))
@@ -144,12 +144,12 @@ class PieceModel:
         return out
 
 
-def _compared(wanted: list[list[int]], found: list[list[int]]) -> list[list[int]]:
-    """``wanted``, with a warning if ``found`` differs."""
+def _compared(found: list[list[int]], wanted: list[list[int]]) -> list[list[int]]:
+    """``found``, with a warning if ``wanted`` differs."""
     apart = sum(a != b for a, b in zip(wanted, found, strict=True))
     if apart:
         warnings.warn(f"the tokenizers library gives other ids than sentencepiece for {apart} of {len(wanted)} pieces of text", RuntimeWarning, stacklevel=2)
-    return wanted
+    return found
 
 
 class Codec:
@@ -170,7 +170,7 @@ class Codec:
         # A line feed keeps the reference from putting its dummy prefix before the chunk.
         wanted = [ids[self.newline :] for ids in self.reference.encode(["\n" + c for c in chunks], num_threads=1)]
         found = [e.ids for e in self.fast.encode_batch_fast(chunks, add_special_tokens=False)]
-        return _compared(wanted, found)
+        return _compared(found, wanted)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's first (with the total at the end)."""
@@ -180,7 +180,7 @@ class Codec:
             prefixed = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         if self.chunks is None:
             found = [e.ids for e in self.fast.encode_batch_fast(prefixed.to_pylist(), add_special_tokens=False)]
-            ids = _compared(self.reference.encode(texts.to_pylist(), num_threads=1), found)
+            ids = _compared(found, self.reference.encode(texts.to_pylist(), num_threads=1))
             return np.array([i for row in ids for i in row], np.int32), np.cumsum([0, *map(len, ids)])
         return self.chunks.ids_of(prefixed)
 

@@ -102,4 +102,12 @@ def test_a_differing_tokenizer_is_reported(folder):
         one.chunks = None if whole else one.chunks
         with pytest.warns(RuntimeWarning, match="other ids"):
             ids, _ = one.encode(pa.array([text]))
-        assert ids.tolist() == one.reference.encode(text)
+        assert ids.tolist() == one.fast.encode(" " + text, add_special_tokens=False).ids
+
+
+def test_runs_of_spaces_equal_the_library(folder):
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        one = codec.Codec(file.read())
+    texts = [before + " " * n + after for n in range(70) for before in ("", "a") for after in ("", "the", "\n", "-")]
+    ids, firsts = one.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(firsts[:-1], firsts[1:], strict=True)] == one.reference.encode(texts)
