@@ -10,7 +10,9 @@ looked at more closely:
    trigger. A core that occurs once rules all of them out.
 2. Phrases that are equal with all their surroundings repeat in full.
 3. Where the same core stands in different surroundings, as at the ends of a
-   shared passage, the strings are compared one by one.
+   shared passage, the phrase is cut into short parts, at the same distances
+   from its trigger everywhere, and the first two steps are taken with those.
+   Only the few parts that stay undecided are compared string by string.
 
 Counts are combined before they are dealt out and joined back, so a passage that
 very many documents share can be spread over tasks.
@@ -22,6 +24,7 @@ never computed: hashes take the place of suffix ranks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_stats.llm.storage import written
+from cohort_stats.llm.storage import discard, written
 from cohort_stats.llm.text_arrays import blocks, hash_spans, machine_words, text_bytes, with_columns
 
 LENGTH = 400
@@ -81,46 +84,88 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return tuple(np.concatenate(part) for part in zip(*out, strict=True))
 
 
-def _parsed(texts: DataFrame, length: int) -> DataFrame:
-    """Core, hash of all surroundings, place and number of starts of every phrase."""
+_PART = "__id_a bigint, __id_b int, start int, count int, ahead int, single boolean, core bigint, around bigint"
+
+
+def _part_rows(block: pa.RecordBatch, row: np.ndarray, first: np.ndarray, count: np.ndarray, ahead: np.ndarray, single: np.ndarray, step: int, length: int) -> pa.RecordBatch:
+    """Parts of phrases as rows of ``_PART``.
+
+    ``first`` is the place of a part's first start in the block's bytes, and
+    ``ahead`` how far the trigger lies from there. A part's starts lie the same
+    number of whole steps before the trigger. ``core`` is a hash of what any
+    strings that start there share, ``around`` one of all that these cover.
+    """
+    data, offsets = text_bytes(block.column("text"))
+    core = hash_spans(data, first + ahead % step, np.full(len(first), length - step + 1))
+    around = core if step == 1 else hash_spans(data, first, count + length - 1) + ahead.astype(np.uint64) * _FACTOR
+    ids = [block.column(c).take(pa.array(row)) for c in _ID]
+    numbers = [pa.array(c.astype(np.int32)) for c in (first - offsets[row], count, ahead)]
+    columns = [*ids, *numbers, pa.array(single), pa.array(core.view(np.int64)), pa.array(around.view(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, [*_ID, "start", "count", "ahead", "single", "core", "around"])
+
+
+def _phrases(texts: DataFrame, length: int) -> DataFrame:
+    """Every phrase of the texts as one part."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             data, offsets = text_bytes(block.column("text"))
             first, count, trigger = phrases(data, offsets, length)
             row = np.searchsorted(offsets, first, "right") - 1
-            core = hash_spans(data, trigger, np.full(len(trigger), length - length // 2 + 1))
-            around = hash_spans(data, first, count + length - 1) + (trigger - first).astype(np.uint64) * _FACTOR
-            ids = [block.column(c).take(pa.array(row)) for c in _ID]
-            columns = [*ids, core.view(np.int64), around.view(np.int64), (first - offsets[row]).astype(np.int32), count.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+            yield _part_rows(block, row, first, count, trigger - first, np.ones(len(first), bool), length // 2, length)
 
-    names = [*_ID, "core", "around", "start", "count"]
-    return texts.select(*_ID, "text").mapInArrow(parse, "__id_a bigint, __id_b int, core bigint, around bigint, start int, count int")
+    return texts.select(*_ID, "text").mapInArrow(parse, _PART)
 
 
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """A hash of every string that starts in the phrases listed in ``open``."""
+def _parts(texts: DataFrame, length: int, step: int) -> DataFrame:
+    """The parts listed in ``open``, cut into parts of at most ``step`` starts."""
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            data, offsets = text_bytes(block.column("text"))
+            offsets = text_bytes(block.column("text"))[1]
             lists = block.column("open")
             found = lists.flatten()
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            start, count = (found.field(name).to_numpy().astype(np.int64) for name in ("start", "count"))
-            for part in np.array_split(np.arange(len(start)), int(count.sum()) // 500_000 + 1):
-                total = np.cumsum(count[part])
-                within = np.arange(total[-1] if len(part) else 0) - np.repeat(total - count[part], count[part])
-                place = np.repeat(start[part], count[part]) + within
-                own = np.repeat(row[part], count[part])
-                ids = [block.column(c).take(pa.array(own)) for c in _ID]
-                single = np.repeat(found.field("single").to_numpy(zero_copy_only=False)[part], count[part])
-                string = hash_spans(data, place + offsets[own], np.full(len(place), length)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(place.astype(np.int32)), pa.array(single), pa.array(string)], names)
-
-    names = [*_ID, "start", "single", "string"]
-    return texts.mapInArrow(hashes, "__id_a bigint, __id_b int, start int, single boolean, string bigint")
+            start, count, ahead = (found.field(name).to_numpy().astype(np.int64) for name in ("start", "count", "ahead"))
+            trigger, nearest = start + offsets[row] + ahead, ahead - count + 1
+            pieces = ahead // step - nearest // step + 1
+            for some in np.array_split(np.arange(len(start)), int(pieces.sum()) // 500_000 + 1):
+                own = np.repeat(some, pieces[some])
+                nth = np.arange(len(own)) - np.repeat(np.cumsum(pieces[some]) - pieces[some], pieces[some])
+                steps = ahead[own] // step - nth
+                far = np.minimum(ahead[own], steps * step + step - 1)
+                near = np.maximum(nearest[own], steps * step)
+                single = found.field("single").to_numpy(zero_copy_only=False)[own]
+                yield _part_rows(block, row[own], trigger[own] - far, far - near + 1, far, single, step, length)
+
+    return texts.mapInArrow(cut, _PART)
+
+
+def _judged(parts: DataFrame) -> DataFrame:
+    """Parts that ``repeats`` in full, and those that are ``open``, one for each kind of surroundings.
+
+    Only ``single`` parts still need an answer; the others stand for phrases
+    whose answer is known. ``parts`` is a written table and deleted.
+    """
+    place = F.struct(*_ID, "start")
+    # Counts are written before they are joined: Spark splits a skewed join only between plain inputs.
+    cores = written(parts.groupBy("core").agg(F.count("*").alias("all")).where("all > 1"))
+    shared = written(parts.join(cores, "core"))
+    discard(parts, cores)
+    kinds = written(shared.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(place).alias("chosen")))
+    again = F.col("same") > 1
+    judged = shared.join(kinds, ["core", "around"]).select(
+        *_ID,
+        "start",
+        "count",
+        "ahead",
+        (F.col("single") & ~again).alias("single"),
+        (F.col("single") & again).alias("repeats"),
+        ((place == F.col("chosen")) & (F.col("all") > F.col("same"))).alias("open"),
+    )
+    judged = written(judged.where("repeats OR open"))
+    discard(shared, kinds)
+    return judged
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, keep: list[str] | None = None) -> DataFrame:
@@ -135,22 +180,18 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     ids = [F.xxhash64(key, text).alias("__id_a"), F.hash(text).alias("__id_b")]
     kept = [c for c in (keep or docs.columns) if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
     texts = docs.select(*ids, F.col(text).alias("text"))
-    place = F.struct(*_ID, "start")
-    parsed = written(_parsed(texts, length))
-    # Counts are written before they are joined: Spark splits a skewed join only between plain inputs.
-    cores = written(parsed.groupBy("core").agg(F.count("*").alias("all")).where("all > 1"))
-    parsed = written(parsed.join(cores, "core"))
-    kinds = written(parsed.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(place).alias("chosen")))
-    is_open = (place == F.col("chosen")) & (F.col("all") > F.col("same"))
-    repeated = parsed.join(kinds, ["core", "around"]).where((F.col("same") > 1) | is_open)
-    repeated = written(repeated.select(*_ID, "start", "count", "same", is_open.alias("open")))
-
-    # One phrase of each kind is compared string by string with those of the same core.
-    opened = repeated.where("open").groupBy(*_ID).agg(F.collect_list(F.struct("start", "count", (F.col("same") == 1).alias("single"))).alias("open"))
-    strings = written(_strings(texts.join(opened, _ID), length))
-    shared = written(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1"))
-    again = strings.where("single").join(shared, "string")
-    starts = repeated.where("same > 1").select(*_ID, "start", "count").union(again.select(*_ID, "start", F.lit(1).alias("count")))
+    span = [*_ID, "start", "count"]
+    parts, repeated = written(_phrases(texts, length)), []
+    # Parts of about the root of a phrase's length make both closer looks equally short.
+    for step in (isqrt(length // 2) + 1, 1):
+        judged = _judged(parts)
+        repeated.append(judged.where("repeats").select(*span))
+        opened = judged.where("open").groupBy(*_ID).agg(F.collect_list(F.struct("start", "count", "ahead", "single")).alias("open"))
+        parts = written(_parts(texts.join(opened, _ID), length, step))
+    strings = written(parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"))
+    starts = parts.where("single").join(strings, "core").select(*span)
+    for spans in repeated:
+        starts = starts.union(spans)
     found = starts.groupBy(*_ID).agg(F.collect_list(F.struct("start", "count")).alias("__starts"))
 
     def cut(column: pa.Array, lists: pa.Array) -> list:
