@@ -31,6 +31,7 @@ LEAST_WORDS = 1
 GROUPS = 1 << 18
 #: Words of a line by which it is first compared with the earliest line alone.
 RAREST = 3
+PARITIES = ["parity", "parity_b"]
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,15 +94,19 @@ def _can_match(similarity: int) -> Column:
     least = _least_common("n", "n_a", similarity)
     longest = F.least(F.col("reach"), F.abs("reach_a"))
     later = F.struct("doc", "no") > F.struct("doc_a", "no_a")
-    return later & (longest >= least) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_a"))) <= F.col("n") + F.col("n_a") - 2 * least)
-
-
-def _parities(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """For each line 64 bits, each the parity of the number of its words that hash to it."""
-    places = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
-    bits = np.append(np.uint64(1) << places, np.uint64(0))
-    parity = np.bitwise_xor.reduceat(bits, firsts[:-1]) if len(firsts) > 1 else bits[:0]
-    return np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64)
+    apart = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_a"))) for p in PARITIES)
+    return later & (longest >= least) & (apart <= F.col("n") + F.col("n_a") - 2 * least)
+
+
+def _parities(numbers: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
+    """For each line 128 bits in two numbers, each the parity of the number of its words that hash to it."""
+    places = (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(57)
+    found = []
+    for half in range(2):
+        bits = np.where(places >> np.uint64(6) == half, np.uint64(1) << (places & np.uint64(63)), np.uint64(0))
+        parity = np.bitwise_xor.reduceat(np.append(bits, np.uint64(0)), firsts[:-1]) if len(firsts) > 1 else bits[:0]
+        found.append(np.where(np.diff(firsts) > 0, parity, np.uint64(0)).view(np.int64))
+    return found
 
 
 def _words(line: str) -> Column:
@@ -144,20 +149,20 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
         most = np.minimum(sizes, sizes + (-sizes * similarity) // 100 + 1)
         rank = np.arange(len(numbers)) - np.repeat(firsts[:-1], sizes)
         rare = numbers.astype(np.int32)[rank < np.repeat(most, sizes)]
-        return [sizes.astype(np.int32), _lists(rare, np.concatenate(([0], np.cumsum(most)))), _parities(numbers, firsts)]
+        return [sizes.astype(np.int32), _lists(rare, np.concatenate(([0], np.cumsum(most)))), *_parities(numbers, firsts)]
 
     # Equal lines as one row, with the place of the first.
-    added = "n int, rare array<int>, parity bigint"
+    added = "n int, rare array<int>, parity bigint, parity_b bigint"
     found = with_columns(lines.select("*", *own), "line", added, numbered, ["key", "check", "doc", "no"]).where(F.col("n") >= least_words)
-    told = ["n", "rare", "parity"]
+    told = ["n", "rare", *PARITIES]
     distinct = found.groupBy("key", "check").agg(F.min(F.struct("doc", "no")).alias("first"), *(F.first(c).alias(c) for c in told))
     distinct = written(distinct.select("key", "check", "first.doc", "first.no", *told))
 
     # Large groups of similar lines share one of their rarest words with the earliest of the group.
-    seen, ends = ["doc", "no", "n", "parity", "reach"], ["doc", "no", "doc_a", "no_a"]
+    seen, ends = ["doc", "no", "n", *PARITIES, "reach"], ["doc", "no", "doc_a", "no_a"]
     prefixes = distinct.select("doc", "no", *told)
     reach = (F.col("n") - F.col("place")).alias("reach")
-    rarest = prefixes.select("*", F.posexplode(F.slice("rare", 1, RAREST)).alias("place", "word")).select("doc", "no", "n", "parity", reach, "word")
+    rarest = prefixes.select("*", F.posexplode(F.slice("rare", 1, RAREST)).alias("place", "word")).select("doc", "no", "n", *PARITIES, reach, "word")
     earliest = rarest.groupBy("word").agg(F.min(F.struct(*seen)).alias("a"), F.count("*").alias("holders")).where("holders > 1")
     near = rarest.join(earliest.select("word", *(F.col(f"a.{c}").alias(f"{c}_a") for c in seen)), "word")
     near = written(near.where(_can_match(similarity)).select(*ends).distinct())
@@ -168,7 +173,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, similarity: int = SIMIL
     # of the join have the same columns, so Spark deals them out once.
     flagged = prefixes.join(matched.withColumn("matched", F.lit(True)), ["doc", "no"], "left")
     held = flagged.select("*", F.posexplode("rare").alias("place", "word"))
-    held = held.select("doc", "no", "n", "parity", F.when(F.col("matched"), -reach).otherwise(reach).alias("reach"), "word")
+    held = held.select("doc", "no", "n", *PARITIES, F.when(F.col("matched"), -reach).otherwise(reach).alias("reach"), "word")
     holders = held.select("word", *(F.col(c).alias(f"{c}_a") for c in seen))
     pairs = written(held.join(holders, "word").where(_can_match(similarity)).select(*ends).distinct())
     more = _similar(pairs, texts, similarity)
