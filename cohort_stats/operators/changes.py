@@ -19,6 +19,12 @@ KEY = ["metric", "id"]
 #: Sequence numbers that are put in order together. A key has at most so many changes among them.
 STRETCH = 1_000_000
 
+#: Most changed keys that are sent whole to every executor.
+MOST_BROADCAST_KEYS = 1_000_000
+
+#: Records and changes that a task matches when the changes are too many for that.
+TASK_ROWS = 500_000
+
 
 def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY, counted: bool = True) -> DataFrame:
     """One row per key: the change with the highest ``seq``, and ``changes``.
@@ -39,6 +45,21 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = KEY, counted: bool
     )
 
 
+def match_changes(base: DataFrame, latest: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``base`` joined to the latest changes (``left`` or ``left_anti``) without sorting either.
+
+    Few changes are broadcast, and the base stays where it is read. Otherwise
+    both are dealt out by key into tasks of about ``TASK_ROWS`` rows, so a
+    task's memory stays the same when the tables grow. Rows are counted first:
+    both sides should be read from storage.
+    """
+    keys, changed = list(keys), latest.count()
+    if changed <= MOST_BROADCAST_KEYS:
+        return base.join(F.broadcast(latest), keys, how)
+    tasks = (base.count() + changed) // TASK_ROWS + 1
+    return base.repartition(tasks, *keys).join(latest.repartition(tasks, *keys).hint("shuffle_hash"), keys, how)
+
+
 def upsert(
     base: DataFrame,
     changes: DataFrame | None = None,
@@ -53,18 +74,20 @@ def upsert(
     key changed are removed with an anti join and the latest changes are
     added, so when the latest changes are small enough to broadcast the base
     is filtered where it is read and never shuffled. ``latest`` may pass
-    :func:`latest_changes` precomputed (for example written to storage,
-    which gives Spark its exact size). Re-applying the same changes gives
-    the same rows.
+    :func:`latest_changes` precomputed and written to storage; the base is
+    then never sorted either (:func:`match_changes`). Re-applying the same
+    changes gives the same rows.
     """
     keys, record = list(keys), list(record)
+    base = base.select(*keys, *record)
     if latest is None:
         if changes is None:
             raise ValueError("pass the changes or their latest_changes")
         latest = latest_changes(changes.select(*keys, *record, "seq"), keys, counted=False)
-    latest = latest.select(*keys, *record)
-    unchanged = base.select(*keys, *record).join(latest.select(*keys), keys, "left_anti")
-    return unchanged.unionByName(latest)
+        unchanged = base.join(latest.select(*keys), keys, "left_anti")
+    else:
+        unchanged = match_changes(base, latest.select(*keys), keys, "left_anti")
+    return unchanged.unionByName(latest.select(*keys, *record))
 
 
 def version_history(base: DataFrame, changes: DataFrame, touched: DataFrame, stretch: int = STRETCH) -> DataFrame:

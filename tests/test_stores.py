@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_stats.operators import changes as changes_module
 from cohort_stats.operators import keyed
 from cohort_stats.operators.changes import latest_changes, upsert
 from cohort_stats.session import fresh_path
@@ -127,6 +128,20 @@ def test_upsert_applies_latest_change_and_is_repeatable(spark):
     assert latest == {("salary", 2): (9, 3), ("salary", 3): (6, 1)}
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_upsert_never_sorts_the_base(spark, monkeypatch, most):
+    monkeypatch.setattr(changes_module, "MOST_BROADCAST_KEYS", most)
+    monkeypatch.setattr(changes_module, "TASK_ROWS", 4)
+    schema = "metric string, id bigint, passport_number int, month int, amount int"
+    base = spark.createDataFrame([("salary", i, i, 1, 100) for i in [*range(20), 3, 5]], schema)
+    latest = spark.createDataFrame([("salary", i, i, 2, 200) for i in (3, 19, 40)] + [("trips", 5, 5, 2, 1)], schema)
+    merged = upsert(base, latest=latest)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and ("ShuffledHashJoin" in plan) == (most == 0)
+    wanted = [("salary", i, i, 1, 100) for i in [*range(20), 5] if i not in (3, 19)] + [tuple(r) for r in latest.collect()]
+    assert sorted(map(tuple, merged.collect())) == sorted(wanted)
+
+
 def test_append_adds_rows_and_creates_missing_store(spark, catalog):
     first = generate_range_facts(spark, 3).drop("key")
     second = generate_range_facts(spark, 2).drop("key").withColumn("id", F.col("id") + 100)
