@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohort_stats.functions.bands import COMPAT, AgeBand, resolve_bands
 from cohort_stats.functions.dates import LENIENT, age_in_years, birth_year
-from cohort_stats.operators.changes import KEY
+from cohort_stats.operators.changes import KEY, match_changes
 from cohort_stats.operators.facts import exact_mean, tag_metrics
 from cohort_stats.plans.report import band_people, band_person_means
 from cohort_stats.session import written
@@ -107,7 +107,7 @@ def report_change(
     bands, metrics = resolve_bands(bands), list(facts)
     columns = ["metric", "passport_number", "amount"]
     replaced = latest.select(*KEY, F.lit(True).alias("_replaced"))
-    before = tag_metrics(facts).join(replaced, KEY, "left").select(
+    before = match_changes(tag_metrics(facts), replaced, KEY, "left").select(
         *columns, F.lit(True).alias("_old"), F.col("_replaced").isNull().alias("_new")
     )
     after = latest.select(*columns, F.lit(False).alias("_old"), F.lit(True).alias("_new"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohort_stats.operators import changes
 from cohort_stats.plans.explanation import band_differences, decisive_facts, fact_accounting, report_change
 from helpers import close, rows_of
 
@@ -39,6 +40,20 @@ def test_change_of_people_and_of_amounts(spark):
     assert found[0] == ("salary", 1, "under_twenty", 0.0, 0.0, 0, 0, 0, 0.0, 0.0)
 
 
+def test_change_over_many_changes(spark, monkeypatch):
+    people = people_of(spark, *["1980-1-1"] * 12)
+    salary = spark.createDataFrame([(i, i, 1, 10 * i) for i in range(1, 13)], FACTS)
+    latest = spark.createDataFrame([("salary", i, i, 1, 5) for i in range(1, 7)], f"metric string, {FACTS}")
+    few = rows_of(report_change(people, {"salary": salary}, latest, 2017))
+    monkeypatch.setattr(changes, "MOST_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(changes, "TASK_ROWS", 4)
+    many = report_change(people, {"salary": salary}, latest, 2017)
+    # Records meet their changes in a hash join, dealt out over 18 // 4 + 1 tasks.
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and ", 5), REPARTITION_BY_NUM" in plan
+    assert rows_of(many) == few and few[1][3:8] == (65.0, 50.0, 12, 0, 0)
+
+
 def test_every_fact_is_accounted_for_once(spark):
     rows = [(1, "1980-1-1"), (1, "1980-1-1"), (2, "1980-1-1"), (2, "1950-1-1"), (3, "1997-1-1"), (3, None), (4, "soon"), (None, "1980-1-1")]
     salary = spark.createDataFrame([(i, p, 1, 2**31 - 1) for i, p in enumerate([1, 1, 2, 3, 4, 5, 5, 5])], FACTS)
