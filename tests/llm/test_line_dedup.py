@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from cohort_stats.llm import line_dedup
 from cohort_stats.llm.line_dedup import without_repeated_lines
 
 
@@ -61,5 +62,17 @@ def test_copied_documents_go(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()) == [1, 3]
 
 
+def test_pairs_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    # Near copies of one line, each with rare words of its own.
+    base = [f"word{i}" for i in range(60)]
+    lines = [" ".join([*base[:i], f"rare{i}a", f"rare{i}b", f"rare{i}c", *base[i + 3 :]]) for i in range(57)]
+    compared = []
+    real = line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")).collect()
+    assert sum(r.lines_removed for r in found) == len(lines) - 1
+    assert sum(compared) < 5 * len(lines)
+
+
 def test_no_documents(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id int, text string")).count() == 0
