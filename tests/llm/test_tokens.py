@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from cohort_stats.llm import sentencepiece_codec as codec
 from cohort_stats.llm import token_files
+from cohort_stats.llm.chunk_encoding import ChunkEncoder
 from cohort_stats.session import fresh_path
 
 PARTS = ["a", "Bé", " ", "  ", "\n", "\t", " ", "　", "é", "'s", "1", "12", ".", "!?", "日本", "\x85", "\r\n", "</s>", "<|endoftext|>", "😀", "\x1c", "\x00", "the"]
@@ -27,6 +28,15 @@ def strange_texts(n):
     return ["".join(rng.choice(PARTS) for _ in range(rng.randint(0, 14))) for _ in range(n)] + ["the same words again " * 3000]
 
 
+def test_many_new_chunks_are_encoded_in_parts():
+    seen = []
+    encoder = ChunkEncoder(lambda chunks: seen.append(len(chunks)) or [[int(c)] * (int(c) % 3) for c in chunks])
+    ids, firsts = encoder.ids_of(pa.array([" ".join(map(str, range(25_000))), "7 8"]))
+    assert ids.tolist() == [i for i in [*range(25_000), 7, 8] for _ in range(i % 3)]
+    assert firsts.tolist() == [0, len(ids) - 3, len(ids)]
+    assert max(seen) <= 10_000
+
+
 def test_packed_ids_come_back():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(0, np.int32), np.array([2]), (rng.zipf(1.2, 100_001) % 70_000).astype(np.int32)):
